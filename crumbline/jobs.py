@@ -11,11 +11,14 @@ from __future__ import annotations
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crumbline.plans import analytics, membership, reports
+from crumbline.plans import admission, analytics, audits, loading, membership, reports
 from crumbline.plans.curation import curate
 from crumbline.plans.model import Model
-from crumbline.tables import RawTables
+from crumbline.session import scratch_path
+from crumbline.sources import html_tables
+from crumbline.tables import RawTables, read_raw
 
 _models: dict[tuple[int, str], Model] = {}
 _lock = threading.Lock()
@@ -214,3 +217,98 @@ def customer_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sales_to_deleted_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.sales_to_deleted_customers(model_for(spark, base_dir))
+
+
+# --- checks, quarantine and publishing ----------------------------------------
+
+def enforce_load_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return loading.enforce_load_checks(model_for(spark, base_dir).curated)
+
+
+def quarantined_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return loading.quarantined_rows(model_for(spark, base_dir).curated)
+
+
+def curate_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    return model_for(spark, base_dir).curated.products
+
+
+def curate_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return model_for(spark, base_dir).curated.customers
+
+
+def curate_memberships(spark: SparkSession, base_dir: str) -> DataFrame:
+    return model_for(spark, base_dir).curated.memberships
+
+
+def curate_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    return model_for(spark, base_dir).curated.sales_table
+
+
+def load_bakery_tables(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Gate and publish; ``target`` defaults to a new folder under the checkpoint folder."""
+    target = target or scratch_path(spark, "published")
+    return loading.load_bakery_tables(spark, model_for(spark, base_dir).curated, target)
+
+
+def load_with_quarantine(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Publish valid rows and the quarantine; ``target`` defaults as in :func:`load_bakery_tables`."""
+    target = target or scratch_path(spark, "published")
+    return loading.load_with_quarantine(spark, model_for(spark, base_dir).curated, target)
+
+
+# --- audits ---------------------------------------------------------------------
+
+def duplicate_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.duplicate_key_report(RawTables.load(spark, base_dir))
+
+
+def ambiguous_customer_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.ambiguous_customer_names(model_for(spark, base_dir))
+
+
+def sale_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.sale_name_variants(RawTables.load(spark, base_dir), model_for(spark, base_dir))
+
+
+def folded_name_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.folded_name_collisions(model_for(spark, base_dir))
+
+
+def shared_product_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.shared_product_names(model_for(spark, base_dir))
+
+
+def relanded_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audits.relanded_pages(read_raw(spark, base_dir, "sale_rows"), read_raw(spark, base_dir, "sale_pages"))
+
+
+# --- arriving sales pages ---------------------------------------------------------
+
+def extract_sale_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return html_tables.extract_sale_pages(read_raw(spark, base_dir, "sale_pages"))
+
+
+def admit_arriving_sales(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Judge arriving rows and write admitted and rejected rows to separate folders."""
+    rows = html_tables.extract_sale_pages(read_raw(spark, base_dir, "sale_pages"))
+    judged = admission.admit_arriving_sales(rows, model_for(spark, base_dir).customers)
+    target = target or scratch_path(spark, "admission")
+    admission.write_admission(judged, target)
+    return spark.read.parquet(f"{target}/admitted").unionByName(spark.read.parquet(f"{target}/rejected"))
+
+
+def append_sales_with_ids(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Admit, check and number arriving sales after the curated ones, then append them."""
+    m = model_for(spark, base_dir)
+    rows = html_tables.extract_sale_pages(read_raw(spark, base_dir, "sale_pages"))
+    judged = admission.judge_rows(rows, m.customers).where("admitted")
+    checked = admission.check_arriving(judged, m.customers, m.curated.overrides, m.curated.products)
+    last = m.sales.agg(F.max("sale_id").alias("x")).first()["x"] or 0
+    appended = admission.appended_sales(checked, last + 1)
+    admission.append_sales(appended, target or scratch_path(spark, "published"))
+    return appended
+
+
+def late_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return admission.late_sales_report(html_tables.extract_sale_pages(read_raw(spark, base_dir, "sale_pages")))
