@@ -211,7 +211,7 @@ BEST_SELLER_SQL = _q("""
 SELECT min(product_shown) AS product_name, count(*) AS order_count FROM (
   SELECT ps.*, {f} AS pg,
          coalesce(min(CASE WHEN sold THEN product_name END) OVER (PARTITION BY {f}), min(product_name) OVER (PARTITION BY {f})) AS product_shown
-  FROM ps JOIN (SELECT p.*, p.product_id IN (SELECT product_id FROM sales) AS sold FROM products p) pp USING (product_id, product_name, price)
+  FROM ps JOIN (SELECT p.product_id, p.product_id IN (SELECT product_id FROM sales) AS sold FROM products p) pp USING (product_id)
 ) GROUP BY pg ORDER BY order_count DESC, product_name LIMIT 1
 """.format(f=_fold("product_name")))
 
