@@ -20,6 +20,15 @@ from crumbline.operators.namegroups import name_group_map, name_matches
 from crumbline.plans.curation import Curated
 
 
+def _keep(df: DataFrame) -> DataFrame:
+    """Cache a dimension-sized table that many reports reuse.
+
+    Only small tables are cached; losing a cached block just recomputes it
+    from its (deterministic) plan.
+    """
+    return df.persist()
+
+
 @dataclass
 class Model:
     """Curated tables plus the lookup tables the reports share."""
@@ -30,13 +39,13 @@ class Model:
     def sales(self) -> DataFrame:
         return self.curated.sales_table
 
-    @property
+    @cached_property
     def customers(self) -> DataFrame:
-        return self.curated.customers
+        return _keep(self.curated.customers)
 
-    @property
+    @cached_property
     def memberships(self) -> DataFrame:
-        return self.curated.memberships
+        return _keep(self.curated.memberships)
 
     @cached_property
     def products(self) -> DataFrame:
@@ -47,7 +56,7 @@ class Model:
         back to all of the group's products).  The catalogue has a fixed,
         small size, so the result is checked and broadcast.
         """
-        products = self.curated.products
+        products = _keep(self.curated.products)
         keys = name_group_map(products, "product_name").withColumnRenamed("name", "product_name")
         sold = self.sales.select("product_id").distinct().withColumn("_sold", F.lit(True))
         dim = products.join(keys, "product_name", "left").join(sold, "product_id", "left")
@@ -64,12 +73,12 @@ class Model:
             F.col("group_key").alias("product_key"),
             "product_shown",
         )
-        return broadcast_if_small(out)
+        return broadcast_if_small(_keep(out))
 
     @cached_property
     def customer_name_groups(self) -> DataFrame:
         """``(name, group_key)`` for every distinct curated customer name."""
-        return name_group_map(self.customers, "customer_name")
+        return _keep(name_group_map(self.customers, "customer_name"))
 
     @cached_property
     def sale_names(self) -> DataFrame:
@@ -83,12 +92,12 @@ class Model:
             self.customer_name_groups.withColumnRenamed("name", "customer_name"), "customer_name"
         )
         shown = keyed.groupBy("group_key").agg(F.min("customer_name").alias("shown_name"))
-        return broadcast_if_small(keyed.join(shown, "group_key"))
+        return broadcast_if_small(_keep(keyed.join(shown, "group_key")))
 
     @cached_property
     def group_shown(self) -> DataFrame:
         """``(group_key, shown_name)``, one row per name group seen in sales."""
-        return self.sale_names.select("group_key", "shown_name").distinct()
+        return _keep(self.sale_names.select("group_key", "shown_name").distinct())
 
     def priced_sales(self) -> DataFrame:
         """Sales with ``price``, ``is_bonus`` and product naming (left join)."""
@@ -105,11 +114,13 @@ class Model:
         Deleted customers and ended memberships are included.
         """
         named = self.memberships.join(self.customers.select("customer_id", "customer_name"), "customer_id")
-        return named.join(
-            self.customer_name_groups.withColumnRenamed("name", "customer_name"), "customer_name"
-        ).select("group_key", "started_at")
+        return _keep(
+            named.join(self.customer_name_groups.withColumnRenamed("name", "customer_name"), "customer_name").select(
+                "group_key", "started_at"
+            )
+        )
 
     @cached_property
     def first_start_by_id(self) -> DataFrame:
         """``(customer_id, first_start)``: earliest membership start per customer id."""
-        return self.memberships.groupBy("customer_id").agg(F.min("started_at").alias("first_start"))
+        return _keep(self.memberships.groupBy("customer_id").agg(F.min("started_at").alias("first_start")))
