@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a dimension may have and still be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Rows a dimension may have and still be broadcast to every executor; at
+# about 100 bytes a row this keeps a broadcast table near 50 MB.
+DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

@@ -18,7 +18,7 @@ Shared conventions:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -248,10 +248,15 @@ def curate(raw: RawTables) -> Curated:
     """
     products_c = check_products(raw.menu_rows)
     customers_c = check_customers(raw.customer_records)
-    products = products_c.valid()
-    customers = customers_c.valid()
+    # Dimension-sized results reused by size checks, joins and reports.
+    products = products_c.valid().persist()
+    customers = customers_c.valid().persist()
     memberships_c = check_memberships(raw.membership_records, customers)
     sales_c = check_sales(raw.sale_rows, customers, raw.identity_overrides, products)
+    # The examined sales feed the numbered table, the rule counts and the
+    # quarantine; caching them computes parsing, de-duplication and name
+    # resolution once for all three.
+    sales_c = replace(sales_c, examined=sales_c.examined.persist())
     sales = number_sales(sales_c.valid())
     return Curated(
         products_checked=products_c,

@@ -127,7 +127,11 @@ def spread_scan(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys)
+        # Cached so later filters on parsed values are evaluated after the
+        # spread instead of being pushed back into the one scan task; this
+        # branch only runs for inputs small enough to be one or two row
+        # groups.
+        return df.repartition(cores, *keys).persist()
     return df
 
 

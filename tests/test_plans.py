@@ -34,12 +34,11 @@ def test_report_plan_shape(spark, data_dir, name):
             assert node not in plan, f"{name} runs Python ({node})"
 
 
-def test_sales_filter_reaches_the_raw_scan(spark, data_dir):
+def test_filter_and_projection_reach_the_raw_scan(spark, data_dir):
     from crumbline.tables import read_raw
 
-    df = read_raw(spark, f"{data_dir}/sf0.001", "sale_rows").where("page_id = 3").select("cliente")
+    df = read_raw(spark, f"{data_dir}/sf0.001", "customer_records").where("id = 3").select("nome")
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(page_id), EqualTo(page_id,3)]" in plan
+    assert "PushedFilters: [IsNotNull(id), EqualTo(id,3)]" in plan
     read = plan.split("ReadSchema: ")[1].split("\n")[0]
-    assert "cliente" in read
-    assert not any(c in read for c in ("produto", "data_da_venda", "fetched_at"))
+    assert read == "struct<id:bigint,nome:string>"
