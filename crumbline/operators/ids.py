@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crumbline.session import checkpoint_dir
@@ -28,9 +28,8 @@ def assign_dense_ids(
     hot key prefix across tasks), sort within partitions and checkpoint, so
     every later read sees identical partitions even after an executor is
     lost.  Each row's index inside its partition comes from
-    ``monotonically_increasing_id``; only the per-partition counts, one row
-    per partition, pass through a global running sum, and that small table
-    is broadcast back.
+    ``monotonically_increasing_id``; only the per-partition counts, one
+    number per partition, are summed into offsets.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
@@ -47,11 +46,15 @@ def assign_dense_ids(
         F.shiftright("_mid", _ROW_BITS).alias("_part"),
         F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)).alias("_idx"),
     )
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    # One count per partition: a table bounded by the partition count, so
+    # it is fetched once and the offsets are applied as a literal array;
+    # readers of the numbered table then scan the checkpoint only once.
+    sizes = dict(tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect())
+    offsets, running = [], 0
+    for part in range(frozen.rdd.getNumPartitions()):
+        offsets.append(running)
+        running += sizes.get(part, 0)
     base = start if isinstance(start, Column) else F.lit(start)
-    numbered = tagged.join(F.broadcast(offsets), "_part").withColumn(
-        id_col, (base + F.col("_offset") + F.col("_idx")).cast("long")
-    )
-    return numbered.drop("_mid", "_part", "_idx", "_offset")
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), (F.col("_part") + 1).cast("int"))
+    numbered = tagged.withColumn(id_col, (base + offset + F.col("_idx")).cast("long"))
+    return numbered.drop("_mid", "_part", "_idx")
