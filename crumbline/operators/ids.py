@@ -33,7 +33,9 @@ def assign_dense_ids(
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # At least as many range partitions as the input already has, so a
+    # large table keeps partitions of the size its producer chose.
+    n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     # Cache the input so the range-bound sampling job and the checkpoint job
     # do not both recompute it; the checkpoint is what later reads rely on.
     cached = df.persist()
