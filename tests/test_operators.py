@@ -52,3 +52,18 @@ def test_name_groups_ignore_case_accents_and_trailing_spaces(spark):
     assert m["José Silva"] == m["jose silva "] == m["JOSÉ SILVA"] == "JOSÉ SILVA"
     assert m["Manoel"] != m["Manuel"]
     assert m["Ana"] == "Ana"
+
+
+def test_conform_fills_only_omitted_columns(spark):
+    from pyspark.sql import types as T
+
+    from crumbline.operators.contracts import conform, duplicate_keys
+
+    contract = T.StructType([
+        T.StructField("id", T.LongType()), T.StructField("name", T.StringType()), T.StructField("flag", T.BooleanType())
+    ])
+    df = spark.createDataFrame([(2, None), (1, "a")], "name string, id int")
+    rows = conform(df, contract, {"flag": False, "name": "unused"}).orderBy("id").collect()
+    assert [tuple(r) for r in rows] == [(1, "a", False), (2, None, False)]
+    dups = spark.createDataFrame([(1,), (1,), (2,)], "id long")
+    assert [tuple(r) for r in duplicate_keys(dups, ["id"]).collect()] == [(1, 2)]
