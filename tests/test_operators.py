@@ -62,7 +62,7 @@ def test_conform_fills_only_omitted_columns(spark):
     contract = T.StructType([
         T.StructField("id", T.LongType()), T.StructField("name", T.StringType()), T.StructField("flag", T.BooleanType())
     ])
-    df = spark.createDataFrame([(2, None), (1, "a")], "name string, id int")
+    df = spark.createDataFrame([(None, 2), ("a", 1)], "name string, id int")
     rows = conform(df, contract, {"flag": False, "name": "unused"}).orderBy("id").collect()
     assert [tuple(r) for r in rows] == [(1, "a", False), (2, None, False)]
     dups = spark.createDataFrame([(1,), (1,), (2,)], "id long")
