@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from crumbline.session import checkpoint_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
+# Up to this many partitions the offsets are inlined as a literal array.
+_LITERAL_OFFSETS = 4096
 
 
 def assign_dense_ids(
@@ -57,6 +59,14 @@ def assign_dense_ids(
         offsets.append(running)
         running += sizes.get(part, 0)
     base = start if isinstance(start, Column) else F.lit(start)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), (F.col("_part") + 1).cast("int"))
-    numbered = tagged.withColumn(id_col, (base + offset + F.col("_idx")).cast("long"))
-    return numbered.drop("_mid", "_part", "_idx")
+    if len(offsets) <= _LITERAL_OFFSETS:
+        offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), (F.col("_part") + 1).cast("int"))
+        numbered = tagged.withColumn(id_col, (base + offset + F.col("_idx")).cast("long"))
+        return numbered.drop("_mid", "_part", "_idx")
+    # Many partitions: keep the plan small and join the offsets instead;
+    # the table has one row per partition, a proven bound for a broadcast.
+    table = spark.createDataFrame(list(enumerate(offsets)), "_part long, _offset long")
+    numbered = tagged.join(F.broadcast(table), "_part").withColumn(
+        id_col, (base + F.col("_offset") + F.col("_idx")).cast("long")
+    )
+    return numbered.drop("_mid", "_part", "_idx", "_offset")

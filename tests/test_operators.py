@@ -67,3 +67,10 @@ def test_conform_fills_only_omitted_columns(spark):
     assert [tuple(r) for r in rows] == [(1, "a", False), (2, None, False)]
     dups = spark.createDataFrame([(1,), (1,), (2,)], "id long")
     assert [tuple(r) for r in duplicate_keys(dups, ["id"]).collect()] == [(1, 2)]
+
+
+def test_dense_ids_with_many_partitions_use_joined_offsets(spark):
+    base = spark.range(0, 6000).select((F.col("id") * 7919 % 100003).alias("k"))
+    got = assign_dense_ids(base, ["k"], "n", num_partitions=5000)
+    rows = sorted((r.k, r.n) for r in got.collect())
+    assert [n for _, n in rows] == list(range(1, 6001))
