@@ -1,0 +1,74 @@
+"""End-to-end load from source files: read the exports, curate, check, publish.
+
+The product list comes from CSV files, customers and memberships from
+JSON array documents, overrides from a Parquet table, and the sales
+history from exported HTML pages, whose first tables become the raw sale
+rows.  The curated tables are then published with the same gate or
+quarantine semantics as the table-based loads.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from crumbline.plans import loading
+from crumbline.plans.curation import curate
+from crumbline.sources.html_tables import extract_sale_pages
+from crumbline.sources.json_arrays import CUSTOMER_RECORD, read_json_arrays
+from crumbline.sources.menu_csv import read_menu_csv
+from crumbline.tables import IDENTITY_OVERRIDES, SALE_PAGES, RawTables
+
+MEMBERSHIP_RECORD = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("cliente_id", T.LongType()),
+    T.StructField("dt_inicio_assinatura", T.StringType()),
+    T.StructField("dt_fim_assinatura", T.StringType()),
+])
+
+
+def raw_from_sources(
+    spark: SparkSession,
+    menu_csv: str,
+    customers_json: str,
+    memberships_json: str,
+    overrides_parquet: str,
+    sales_pages_parquet: str,
+) -> RawTables:
+    """Raw tables built from the source exports."""
+    pages = spark.read.schema(SALE_PAGES).parquet(sales_pages_parquet)
+    sale_rows: DataFrame = extract_sale_pages(pages)
+    overrides = spark.read.parquet(overrides_parquet).select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in IDENTITY_OVERRIDES.fields]
+    )
+    return RawTables(
+        menu_rows=read_menu_csv(spark, menu_csv),
+        customer_records=read_json_arrays(spark, customers_json, CUSTOMER_RECORD),
+        membership_records=read_json_arrays(spark, memberships_json, MEMBERSHIP_RECORD),
+        identity_overrides=overrides,
+        sale_rows=sale_rows,
+    )
+
+
+def run_pipeline(
+    spark: SparkSession,
+    menu_csv: str,
+    customers_json: str,
+    memberships_json: str,
+    overrides_parquet: str,
+    sales_pages_parquet: str,
+    target: str,
+    quarantine: bool = False,
+) -> DataFrame:
+    """Read every source, curate, and publish to ``target``.
+
+    With ``quarantine`` the valid rows and the quarantine are always
+    published (returns row counts); otherwise the load is gated on every
+    rule passing (returns the check rows).
+    """
+    raw = raw_from_sources(spark, menu_csv, customers_json, memberships_json, overrides_parquet, sales_pages_parquet)
+    curated = curate(raw)
+    if quarantine:
+        return loading.load_with_quarantine(spark, curated, target)
+    return loading.load_bakery_tables(spark, curated, target)
