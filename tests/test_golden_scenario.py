@@ -121,3 +121,10 @@ def test_profile_and_snapshot(model):
     assert prof[2].is_member is False and prof[2].days_since_last == 18
     status = dict(rows(membership.membership_status_snapshot(model, as_of="2025-02-20 00:00:00"), "customer_id", "status"))
     assert status == {1: "former", 2: "never", 3: "active", 4: "former", 5: "active", 6: "active"}
+
+
+def test_kpi_totals_with_dashboard_filters(model):
+    r = reports.kpi_totals(model, customer_ids=[6]).first()
+    assert r.revenue == Decimal("16.00") and r.sales_volume == 3
+    r = reports.kpi_totals(model, date_from="2025-02-28", date_to="2025-03-01").first()
+    assert r.revenue == Decimal("10.00") and r.sales_volume == 2
