@@ -295,7 +295,7 @@ def admit_arriving_sales(spark: SparkSession, base_dir: str, target: str | None
     judged = admission.admit_arriving_sales(rows, model_for(spark, base_dir).customers)
     target = target or scratch_path(spark, "admission")
     admission.write_admission(judged, target)
-    return spark.read.parquet(f"{target}/admitted").unionByName(spark.read.parquet(f"{target}/rejected"))
+    return loading.read_published(spark, target, "admitted").unionByName(loading.read_published(spark, target, "rejected"))
 
 
 def append_sales_with_ids(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:

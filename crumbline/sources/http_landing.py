@@ -50,6 +50,9 @@ def fetch_payloads(urls: DataFrame, url_col: str = "url", keys: Sequence[str] =
 
 
 def land_payloads(spark: SparkSession, urls: DataFrame, target: str, url_col: str = "url", keys: Sequence[str] = ()) -> DataFrame:
-    """Fetch every URL once, write the bodies to ``target`` and return the landed table."""
-    fetch_payloads(urls, url_col, keys).write.mode("overwrite").parquet(target)
+    """Fetch every URL once, write the bodies to the new folder ``target`` and return the landed table.
+
+    An existing ``target`` is an error: landed payloads are never replaced.
+    """
+    fetch_payloads(urls, url_col, keys).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
