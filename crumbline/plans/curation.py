@@ -178,34 +178,30 @@ class CuratedSales:
 def check_sales(sale_rows: DataFrame, customers: DataFrame, overrides: DataFrame, products: DataFrame) -> Checked:
     """Sales: parse times, de-duplicate, resolve names, flag rules (no ids yet).
 
-    Copies of one ``(page_id, row_pos)`` hold identical cells, so keeping
-    the first row per ``(cliente, produto, sold_at)`` in page order also
-    collapses re-landed pages; rows whose time does not parse are judged
-    once per ``(page_id, row_pos)`` and then leave the flow.
+    One aggregate keeps the first row, in page order, of every group:
+    readable rows group by ``(cliente, produto, sold_at)``; a row whose
+    time does not parse groups only with its own copies (same
+    ``page_id, row_pos``) and is then judged by ``time_parse`` alone.
+    Copies of one ``(page_id, row_pos)`` hold identical cells, so this also
+    collapses re-landed pages, in a single pass over the sales rows.
     """
     parsed = parse_sale_cells(sale_rows.select("page_id", "row_pos", "cliente", "produto", "data_da_venda"))
-    bad_time = parsed.where("_time_bad").select("page_id", "row_pos").distinct()
-    readable = parsed.where(~F.col("_time_bad")).select("page_id", "row_pos", "cliente", "produto", "sold_at")
-    kept = keep_first(readable, ["cliente", "produto", "sold_at"], ["page_id", "row_pos"])
-    judged = resolve_sale_rows(kept, customers, overrides, products).withColumn(
-        "_rule_time_parse", F.lit(False)
+    keyed = parsed.select(
+        "page_id", "row_pos", "cliente", "produto", "sold_at", "_time_bad",
+        F.when(F.col("_time_bad"), F.struct("page_id", "row_pos")).alias("_bad_row"),
     )
+    kept = keep_first(keyed, ["cliente", "produto", "sold_at", "_bad_row"], ["page_id", "row_pos"])
+    judged = resolve_sale_rows(kept, customers, overrides, products)
+    readable = ~F.col("_time_bad")
+    examined = judged.withColumns({
+        "_rule_time_parse": F.col("_time_bad"),
+        "_rule_cast": F.col("_rule_cast") & readable,
+        "_rule_unresolved": F.col("_rule_unresolved") & readable,
+        "_rule_foreign_key": F.col("_rule_foreign_key") & readable,
+    })
     cols = ["page_id", "row_pos", "customer_id", "customer_name", "product_id", "sold_at"]
     rule_cols = [f"_rule_{r}" for r in SALE_RULES]
-    failed_time = bad_time.select(
-        "page_id",
-        "row_pos",
-        F.lit(None).cast("long").alias("customer_id"),
-        F.lit(None).cast("string").alias("customer_name"),
-        F.lit(None).cast("long").alias("product_id"),
-        F.lit(None).cast("timestamp_ntz").alias("sold_at"),
-        F.lit(True).alias("_rule_time_parse"),
-        F.lit(False).alias("_rule_cast"),
-        F.lit(False).alias("_rule_unresolved"),
-        F.lit(False).alias("_rule_foreign_key"),
-    )
-    examined = judged.select(*cols, *rule_cols).unionByName(failed_time.select(*cols, *rule_cols))
-    return Checked("sales", examined, SALE_RULES, tuple(cols), ("page_id", "row_pos"))
+    return Checked("sales", examined.select(*cols, *rule_cols), SALE_RULES, tuple(cols), ("page_id", "row_pos"))
 
 
 def number_sales(valid: DataFrame, start: Column | int = 1) -> DataFrame:
