@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crumbline.session import checkpoint_dir
+from crumbline.operators.joins import broadcast_if_small
+from crumbline.session import scratch_path
 
-_ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
-# Up to this many partitions the offsets are inlined as a literal array.
+# Up to this many files the per-file offsets are inlined as a literal map.
 _LITERAL_OFFSETS = 4096
 
 
@@ -27,46 +27,41 @@ def assign_dense_ids(
     data, never on how it is partitioned.
 
     Plan: range-partition on the ordering key (the sampled bounds split a
-    hot key prefix across tasks), sort within partitions and checkpoint, so
-    every later read sees identical partitions even after an executor is
-    lost.  Each row's index inside its partition comes from
-    ``monotonically_increasing_id``; only the per-partition counts, one
-    number per partition, are summed into offsets.
+    hot key prefix across tasks), sort within partitions and write the
+    result as a Parquet table in the shared checkpoint folder, which cuts
+    the lineage and survives executor loss.  The writer names files in
+    partition order, so a row's global rank is the number of rows in the
+    files before its own (one count per file) plus its position inside the
+    file (``_metadata.row_index``).  Readers of the numbered table get
+    columnar Parquet scans with pruning and pushdown.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     # At least as many range partitions as the input already has, so a
     # large table keeps partitions of the size its producer chose.
     n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
-    # Cache the input so the range-bound sampling job and the checkpoint job
-    # do not both recompute it; the checkpoint is what later reads rely on.
+    # Cache the input so the range-bound sampling job and the write do not
+    # both recompute it.
     cached = df.persist()
-    ordered = cached.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
-    frozen = ordered.checkpoint(eager=True)
+    folder = scratch_path(spark, "ordered")
+    cached.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by).write.parquet(folder)
     cached.unpersist()
 
-    tagged = frozen.withColumn("_mid", F.monotonically_increasing_id()).select(
-        "*",
-        F.shiftright("_mid", _ROW_BITS).alias("_part"),
-        F.col("_mid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)).alias("_idx"),
+    written = spark.read.parquet(folder)
+    located = written.select(
+        "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_idx")
     )
-    # One count per partition: a table bounded by the partition count, so
-    # it is fetched once and the offsets are applied as a literal array;
-    # readers of the numbered table then scan the checkpoint only once.
-    sizes = dict(tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).collect())
+    counted = located.groupBy("_file").agg(F.count(F.lit(1)).alias("_n")).collect()
     offsets, running = [], 0
-    for part in range(frozen.rdd.getNumPartitions()):
-        offsets.append(running)
-        running += sizes.get(part, 0)
+    for name, size in sorted((r["_file"], r["_n"]) for r in counted):
+        offsets.append((name, running))
+        running += size
     base = start if isinstance(start, Column) else F.lit(start)
     if len(offsets) <= _LITERAL_OFFSETS:
-        offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), (F.col("_part") + 1).cast("int"))
-        numbered = tagged.withColumn(id_col, (base + offset + F.col("_idx")).cast("long"))
-        return numbered.drop("_mid", "_part", "_idx")
-    # Many partitions: keep the plan small and join the offsets instead;
-    # the table has one row per partition, a proven bound for a broadcast.
-    table = spark.createDataFrame(list(enumerate(offsets)), "_part long, _offset long")
-    numbered = tagged.join(F.broadcast(table), "_part").withColumn(
-        id_col, (base + F.col("_offset") + F.col("_idx")).cast("long")
-    )
-    return numbered.drop("_mid", "_part", "_idx", "_offset")
+        lookup = F.create_map(*[x for name, off in offsets for x in (F.lit(name), F.lit(off).cast("long"))])
+        offset = F.element_at(lookup, F.col("_file")) if offsets else F.lit(0).cast("long")
+        numbered = located.withColumn(id_col, (base + offset + F.col("_idx")).cast("long"))
+        return numbered.drop("_file", "_idx")
+    # Many files: keep the plan small and join the offsets instead.
+    table = broadcast_if_small(spark.createDataFrame(offsets, "_file string, _offset long"))
+    numbered = located.join(table, "_file").withColumn(id_col, (base + F.col("_offset") + F.col("_idx")).cast("long"))
+    return numbered.drop("_file", "_idx", "_offset")

@@ -74,3 +74,8 @@ def test_dense_ids_with_many_partitions_use_joined_offsets(spark):
     got = assign_dense_ids(base, ["k"], "n", num_partitions=5000)
     rows = sorted((r.k, r.n) for r in got.collect())
     assert [n for _, n in rows] == list(range(1, 6001))
+
+
+def test_dense_ids_on_empty_input(spark):
+    empty = spark.createDataFrame([], "page_id long, row_pos int")
+    assert assign_dense_ids(empty, ["page_id", "row_pos"], "n").count() == 0
