@@ -295,7 +295,8 @@ def admit_arriving_sales(spark: SparkSession, base_dir: str, target: str | None
     judged = admission.admit_arriving_sales(rows, model_for(spark, base_dir).customers)
     target = target or scratch_path(spark, "admission")
     admission.write_admission(judged, target)
-    return loading.read_published(spark, target, "admitted").unionByName(loading.read_published(spark, target, "rejected"))
+    _, run_dir = loading.latest_run(spark, target)
+    return spark.read.parquet(f"{run_dir}/admitted").unionByName(spark.read.parquet(f"{run_dir}/rejected"))
 
 
 def append_sales_with_ids(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
