@@ -99,6 +99,13 @@ class Model:
         """``(group_key, shown_name)``, one row per name group seen in sales."""
         return _keep(self.sale_names.select("group_key", "shown_name").distinct())
 
+    @cached_property
+    def group_first_sale(self) -> DataFrame:
+        """``(shown_name, first_at)``: earliest non-null sale time per name group."""
+        per_name = self.sales.groupBy("customer_name").agg(F.min("sold_at").alias("first_at"))
+        grouped = per_name.join(self.sale_names.select("customer_name", "shown_name"), "customer_name")
+        return _keep(grouped.groupBy("shown_name").agg(F.min("first_at").alias("first_at")))
+
     def priced_sales(self) -> DataFrame:
         """Sales with ``price``, ``is_bonus`` and product naming (left join)."""
         return self.sales.join(
