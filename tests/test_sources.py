@@ -1,4 +1,4 @@
-"""CSV and JSON-array readers keep values and source order exactly (files written by the test)."""
+"""CSV and JSON-array readers keep values and source order exactly (made-up rows, files written by the test)."""
 
 from __future__ import annotations
 
