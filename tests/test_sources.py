@@ -59,3 +59,28 @@ def test_json_document_that_is_not_an_array_fails(spark):
         json.dump({"id": 1, "nome": "x"}, f)
     with pytest.raises(Exception):
         read_json_arrays(spark, folder).collect()
+
+
+def test_land_payloads_from_file_urls(spark):
+    from crumbline.sources.http_landing import land_payloads
+
+    folder = tempfile.mkdtemp(prefix="payloads-")
+    urls = []
+    for i, body in enumerate(["<html>um</html>", "[{\"id\": 1}]", "çãé"]):
+        path = os.path.join(folder, f"doc{i}.txt")
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(body)
+        urls.append((i, "file://" + path))
+    df = spark.createDataFrame(urls, "doc long, url string")
+    landed = land_payloads(spark, df, os.path.join(folder, "landed"), keys=["doc"])
+    got = {r.doc: r.body for r in landed.collect()}
+    assert got == {0: "<html>um</html>", 1: "[{\"id\": 1}]", 2: "çãé"}
+
+
+def test_missing_payload_fails_the_landing(spark):
+    from crumbline.sources.http_landing import land_payloads
+
+    folder = tempfile.mkdtemp(prefix="payloads-")
+    df = spark.createDataFrame([(0, "file://" + os.path.join(folder, "absent.txt"))], "doc long, url string")
+    with pytest.raises(Exception):
+        land_payloads(spark, df, os.path.join(folder, "landed"), keys=["doc"])
