@@ -307,7 +307,7 @@ def append_sales_with_ids(spark: SparkSession, base_dir: str, target: str | None
     checked = admission.check_arriving(judged, m.customers, m.curated.overrides, m.curated.products)
     last = m.sales.agg(F.max("sale_id").alias("x")).first()["x"] or 0
     appended = admission.appended_sales(checked, last + 1)
-    admission.append_sales(appended, target or scratch_path(spark, "published"))
+    admission.append_sales(appended, target or scratch_path(spark, "published"), quarantine=checked.quarantine())
     return appended
 
 
