@@ -36,14 +36,17 @@ def assign_dense_ids(
     columnar Parquet scans with pruning and pushdown.
     """
     spark = df.sparkSession
-    # At least as many range partitions as the input already has, so a
-    # large table keeps partitions of the size its producer chose.
-    n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     # Cache the input so the range-bound sampling job and the write do not
     # both recompute it.
     cached = df.persist()
     folder = scratch_path(spark, "ordered")
-    cached.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by).write.parquet(folder)
+    # Without an explicit count, adaptive execution sizes the range
+    # partitions from the data; it only merges neighbouring ranges, so the
+    # file order still follows the key order.
+    ranged = (
+        cached.repartitionByRange(num_partitions, *order_by) if num_partitions else cached.repartitionByRange(*order_by)
+    )
+    ranged.sortWithinPartitions(*order_by).write.parquet(folder)
     cached.unpersist()
 
     written = spark.read.parquet(folder)
