@@ -40,13 +40,12 @@ def assign_dense_ids(
     # both recompute it.
     cached = df.persist()
     folder = scratch_path(spark, "ordered")
-    # Without an explicit count, adaptive execution sizes the range
-    # partitions from the data; it only merges neighbouring ranges, so the
-    # file order still follows the key order.
-    ranged = (
-        cached.repartitionByRange(num_partitions, *order_by) if num_partitions else cached.repartitionByRange(*order_by)
-    )
-    ranged.sortWithinPartitions(*order_by).write.parquet(folder)
+    # An explicit count (at least the shuffle setting, at least the input's
+    # partitions): each range becomes one file, and the files are what
+    # later reads parallelise over.  Letting adaptive execution merge small
+    # ranges would leave a small table in one unsplittable file.
+    n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
+    cached.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by).write.parquet(folder)
     cached.unpersist()
 
     written = spark.read.parquet(folder)
