@@ -51,7 +51,7 @@ def raw_from_sources(
     )
 
 
-def run_pipeline(
+def load_from_sources(
     spark: SparkSession,
     menu_csv: str,
     customers_json: str,
