@@ -249,7 +249,7 @@ def customer_profile(model: Model) -> DataFrame:
     favorite = per_product.groupBy("customer_id").agg(
         F.min(F.struct((-F.col("n")).alias("neg"), F.col("product_id").alias("p"))).alias("f")
     ).select("customer_id", F.col("f.p").alias("favorite_product_id"))
-    latest = model.sales.agg(F.max("sold_at").alias("m")).first()["m"]
+    latest = model.latest_sale
     latest_date = F.to_date(F.lit(str(latest)).cast("timestamp_ntz")) if latest is not None else F.lit(None).cast("date")
     members = model.memberships.select("customer_id").distinct().withColumn("_m", F.lit(True))
     return base.join(favorite, "customer_id").join(members, "customer_id", "left").select(

@@ -313,7 +313,7 @@ def members_by_month(model: Model) -> DataFrame:
 
 def lapsed_members(model: Model, days: int = 30) -> DataFrame:
     """Members in force at the end of the data who have not bought for ``days`` days."""
-    as_of = model.sales.agg(F.max("sold_at").alias("m")).first()["m"]
+    as_of = model.latest_sale
     if as_of is None:
         return model.customers.limit(0).select(
             "customer_id", F.lit(None).cast("timestamp_ntz").alias("last_sale"), F.lit(None).cast("int").alias("days_since")

@@ -99,6 +99,11 @@ class Model:
         """``(group_key, shown_name)``, one row per name group seen in sales."""
         return _keep(self.sale_names.select("group_key", "shown_name").distinct())
 
+    @cached_property
+    def latest_sale(self):
+        """The largest ``sold_at`` over all sales (a single value), or None."""
+        return self.sales.agg(F.max("sold_at").alias("m")).first()["m"]
+
     @cached_property
     def group_first_sale(self) -> DataFrame:
         """``(shown_name, first_at)``: earliest non-null sale time per name group."""
