@@ -44,204 +44,253 @@ def forget_models() -> None:
 # --- reports by customer name group -------------------------------------------
 
 def customer_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total spent per customer name group at current menu prices, by name."""
     return reports.customer_spend(model_for(spark, base_dir))
 
 
 def visit_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct calendar days with a sale, per customer name group."""
     return reports.visit_days(model_for(spark, base_dir))
 
 
 def first_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales made at *any* group's first purchase time (uncorrelated match)."""
     return reports.first_purchase(model_for(spark, base_dir))
 
 
 def first_purchase_per_customer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every sale at its own name group's earliest purchase time."""
     return reports.first_purchase_per_customer(model_for(spark, base_dir))
 
 
 def best_seller(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ``k`` most-sold product name groups; ties go to the smaller name."""
     return reports.best_seller(model_for(spark, base_dir))
 
 
 def favorite_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer group's most-bought product name groups, every tie kept."""
     return reports.favorite_products(model_for(spark, base_dir))
 
 
 def loyalty_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Points per customer name group: 10 per currency unit, 20 on the bonus product."""
     return reports.loyalty_points(model_for(spark, base_dir))
 
 
 def top_customers_by_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ``k`` customer name groups that spent most, ties at the cut kept."""
     return reports.top_customers_by_spend(model_for(spark, base_dir))
 
 
 def top_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ``k`` best-selling product ids by number of sales, ties at the cut kept."""
     return reports.top_products(model_for(spark, base_dir))
 
 
 def kpi_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row: revenue, sales volume and the share of active customers who are members."""
     return reports.kpi_totals(model_for(spark, base_dir))
 
 
 def order_detail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per sale with customer, product and price; optional dashboard filters."""
     return reports.order_detail(model_for(spark, base_dir))
 
 
 # --- purchases around membership ---------------------------------------------
 
 def first_purchase_as_member(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per name group, the earliest sale at or after any of the group's membership starts."""
     return membership.first_purchase_as_member(model_for(spark, base_dir))
 
 
 def first_purchase_as_member_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per member id, the earliest sale at or after their own earliest start."""
     return membership.first_purchase_as_member_by_id(model_for(spark, base_dir))
 
 
 def last_purchase_before_membership(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per name group, the latest sale strictly before any of the group's starts."""
     return membership.last_purchase_before_membership(model_for(spark, base_dir))
 
 
 def items_before_membership(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per name group, sale x membership pairs with the sale before the start."""
     return membership.items_before_membership(model_for(spark, base_dir))
 
 
 def items_before_membership_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per member id, the number of their sales before their earliest start."""
     return membership.items_before_membership_by_id(model_for(spark, base_dir))
 
 
 def spend_before_membership(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per name group, the price summed over pairs with the sale before the start."""
     return membership.spend_before_membership(model_for(spark, base_dir))
 
 
 def spend_before_membership_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per member id, the price summed over their sales before their earliest start."""
     return membership.spend_before_membership_by_id(model_for(spark, base_dir))
 
 
 def welcome_week_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Points over sale x membership pairs with everything doubled in the welcome window."""
     return membership.welcome_week_points(model_for(spark, base_dir))
 
 
 def welcome_week_points_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per member id, points with everything doubled in the first ``days`` calendar days."""
     return membership.welcome_week_points_calendar(model_for(spark, base_dir))
 
 
 def spend_around_membership_start(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per member id, sales and spend in the ``days`` before and after their earliest start."""
     return membership.spend_around_membership_start(model_for(spark, base_dir))
 
 
 def membership_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each membership with its length in days and the customer's purchases while in force."""
     return membership.membership_report(model_for(spark, base_dir))
 
 
 def membership_status_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every customer's membership status at ``as_of``: active, former or never."""
     return membership.membership_status_snapshot(model_for(spark, base_dir))
 
 
 def members_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New and cumulative members per month of their earliest start, gaps filled."""
     return membership.members_by_month(model_for(spark, base_dir))
 
 
 def lapsed_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Members in force at the end of the data who have not bought for ``days`` days."""
     return membership.lapsed_members(model_for(spark, base_dir))
 
 
 def membership_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of one customer's memberships whose ``[start, end)`` periods share an instant."""
     return membership.membership_overlaps(model_for(spark, base_dir))
 
 
 def membership_after_deletion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Memberships that start after their customer was deleted."""
     return membership.membership_after_deletion(model_for(spark, base_dir))
 
 
 # --- analytics by customer id --------------------------------------------------
 
 def approx_daily_distinct_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct buying customers per calendar date (HyperLogLog++)."""
     return analytics.approx_daily_distinct_customers(model_for(spark, base_dir))
 
 
 def approx_customer_spend_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate quantiles of total spend per customer (NULL prices count as 0)."""
     return analytics.approx_customer_spend_quantiles(model_for(spark, base_dir))
 
 
 def sample_sales_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A repeatable Bernoulli sample of dated sales, with each sale's month."""
     return analytics.sample_sales_by_month(model_for(spark, base_dir))
 
 
 def approx_product_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct customers per product (HyperLogLog++)."""
     return analytics.approx_product_reach(model_for(spark, base_dir))
 
 
 def visit_gap_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean and longest gap in days between consecutive visit dates, per customer."""
     return analytics.visit_gap_stats(model_for(spark, base_dir))
 
 
 def visit_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Longest run of consecutive visit days per customer, and where the first such run starts."""
     return analytics.visit_streaks(model_for(spark, base_dir))
 
 
 def product_pairs_same_visit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of products bought in the same customer minute, with how many baskets hold both."""
     return analytics.product_pairs_same_visit(model_for(spark, base_dir))
 
 
 def running_points_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Points earned per customer and day, and the running balance through each day."""
     return analytics.running_points_balance(model_for(spark, base_dir))
 
 
 def new_customers_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers whose first dated purchase falls in each month."""
     return analytics.new_customers_by_month(model_for(spark, base_dir))
 
 
 def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per first-purchase month cohort: active customers in each later month, and cohort size."""
     return analytics.cohort_retention(model_for(spark, base_dir))
 
 
 def inactive_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active customers with no sale at all, and whether they hold a membership."""
     return analytics.inactive_customers(model_for(spark, base_dir))
 
 
 def kpi_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per calendar date: revenue, number of sales and distinct buying customers."""
     return analytics.kpi_daily(model_for(spark, base_dir))
 
 
 def monthly_product_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales count and revenue per product per month."""
     return analytics.monthly_product_revenue(model_for(spark, base_dir))
 
 
 def hourly_sales_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales and revenue by ISO weekday (1 = Monday) and hour of day."""
     return analytics.hourly_sales_profile(model_for(spark, base_dir))
 
 
 def customer_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One summary row per buying customer."""
     return analytics.customer_profile(model_for(spark, base_dir))
 
 
 def sales_to_deleted_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales history of deleted customers, including sales after the deletion time."""
     return analytics.sales_to_deleted_customers(model_for(spark, base_dir))
 
 
 # --- checks, quarantine and publishing ----------------------------------------
 
 def enforce_load_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violations per (table, rule) for every curation rule, zeros included."""
     return loading.enforce_load_checks(model_for(spark, base_dir).curated)
 
 
 def quarantined_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every examined source row that broke a rule, once per broken rule."""
     return loading.quarantined_rows(model_for(spark, base_dir).curated)
 
 
 def curate_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curated products: first line per id, exact prices, stripped names, rules passed."""
     return model_for(spark, base_dir).curated.products
 
 
 def curate_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curated customers: cleaned names, first record per id, delete flag and time, rules passed."""
     return model_for(spark, base_dir).curated.customers
 
 
 def curate_memberships(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curated memberships: first record per id, wall-clock times, known customer."""
     return model_for(spark, base_dir).curated.memberships
 
 
 def curate_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Curated sales with gap-free ids in page order."""
     return model_for(spark, base_dir).curated.sales_table
 
 
@@ -260,32 +309,39 @@ def load_with_quarantine(spark: SparkSession, base_dir: str, target: str | None
 # --- audits ---------------------------------------------------------------------
 
 def duplicate_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids repeated within the product, customer and membership exports."""
     return audits.duplicate_key_report(RawTables.load(spark, base_dir))
 
 
 def ambiguous_customer_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact customer names held by several ids, with the override that settles them."""
     return audits.ambiguous_customer_names(model_for(spark, base_dir))
 
 
 def sale_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sale names that miss exact lookup only by case or accents, with how often they occur."""
     return audits.sale_name_variants(RawTables.load(spark, base_dir), model_for(spark, base_dir))
 
 
 def folded_name_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Name groups that merge two or more distinct exact customer name spellings."""
     return audits.folded_name_collisions(model_for(spark, base_dir))
 
 
 def shared_product_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product name groups used by several product ids, with their price range."""
     return audits.shared_product_names(model_for(spark, base_dir))
 
 
 def relanded_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pages landed more than once, in the sales history and in the arriving pages."""
     return audits.relanded_pages(read_raw(spark, base_dir, "sale_rows"), read_raw(spark, base_dir, "sale_pages"))
 
 
 # --- arriving sales pages ---------------------------------------------------------
 
 def extract_sale_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales rows of every landed page: ``page_id, row_pos, cliente, produto, data_da_venda, fetched_at``."""
     return html_tables.extract_sale_pages(read_raw(spark, base_dir, "sale_pages"))
 
 
@@ -312,4 +368,5 @@ def append_sales_with_ids(spark: SparkSession, base_dir: str, target: str | None
 
 
 def late_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Extracted rows whose sale time is more than ``days`` x 24 hours before their page landed."""
     return admission.late_sales_report(html_tables.extract_sale_pages(read_raw(spark, base_dir, "sale_pages")))
