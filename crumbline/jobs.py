@@ -64,7 +64,7 @@ def first_purchase_per_customer(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def best_seller(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ``k`` most-sold product name groups; ties go to the smaller name."""
+    """The most-sold product name group; a tie goes to the smaller name."""
     return reports.best_seller(model_for(spark, base_dir))
 
 
@@ -79,12 +79,12 @@ def loyalty_points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_customers_by_spend(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ``k`` customer name groups that spent most, ties at the cut kept."""
+    """The ten customer name groups that spent most, ties at the cut kept."""
     return reports.top_customers_by_spend(model_for(spark, base_dir))
 
 
 def top_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ``k`` best-selling product ids by number of sales, ties at the cut kept."""
+    """The ten best-selling product ids by number of sales, ties at the cut kept."""
     return reports.top_products(model_for(spark, base_dir))
 
 
@@ -136,17 +136,17 @@ def spend_before_membership_by_id(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def welcome_week_points(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Points over sale x membership pairs with everything doubled in the welcome window."""
+    """Points to the end of February 2025 over sale x membership pairs, doubled within 144 hours of a start."""
     return membership.welcome_week_points(model_for(spark, base_dir))
 
 
 def welcome_week_points_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per member id, points with everything doubled in the first ``days`` calendar days."""
+    """Per member id, points through 28 February 2025, doubled in the first seven calendar days."""
     return membership.welcome_week_points_calendar(model_for(spark, base_dir))
 
 
 def spend_around_membership_start(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per member id, sales and spend in the ``days`` before and after their earliest start."""
+    """Per member id, sales and spend in the 30 days before and after their earliest start."""
     return membership.spend_around_membership_start(model_for(spark, base_dir))
 
 
@@ -156,7 +156,7 @@ def membership_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def membership_status_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every customer's membership status at ``as_of``: active, former or never."""
+    """Every customer's membership status on 2026-01-01: active, former or never."""
     return membership.membership_status_snapshot(model_for(spark, base_dir))
 
 
@@ -166,7 +166,7 @@ def members_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lapsed_members(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Members in force at the end of the data who have not bought for ``days`` days."""
+    """Members in force at the end of the data who have not bought for 30 days."""
     return membership.lapsed_members(model_for(spark, base_dir))
 
 
@@ -368,5 +368,5 @@ def append_sales_with_ids(spark: SparkSession, base_dir: str, target: str | None
 
 
 def late_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Extracted rows whose sale time is more than ``days`` x 24 hours before their page landed."""
+    """Arriving rows whose sale time is more than 7 x 24 hours before their page landed."""
     return admission.late_sales_report(html_tables.extract_sale_pages(read_raw(spark, base_dir, "sale_pages")))
