@@ -20,6 +20,7 @@ def assign_dense_ids(
     id_col: str,
     start: Column | int = 1,
     num_partitions: int | None = None,
+    cache_input: bool = True,
 ) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order_by`` order, with no gaps.
 
@@ -37,8 +38,8 @@ def assign_dense_ids(
     """
     spark = df.sparkSession
     # Cache the input so the range-bound sampling job and the write do not
-    # both recompute it.
-    cached = df.persist()
+    # both recompute it (callers whose input is already cached skip this).
+    cached = df.persist() if cache_input else df
     folder = scratch_path(spark, "ordered")
     # An explicit count (at least the shuffle setting, at least the input's
     # partitions): each range becomes one file, and the files are what
@@ -46,7 +47,8 @@ def assign_dense_ids(
     # ranges would leave a small table in one unsplittable file.
     n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     cached.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by).write.parquet(folder)
-    cached.unpersist()
+    if cache_input:
+        cached.unpersist()
 
     written = spark.read.parquet(folder)
     located = written.select(

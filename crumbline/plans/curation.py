@@ -204,9 +204,9 @@ def check_sales(sale_rows: DataFrame, customers: DataFrame, overrides: DataFrame
     return Checked("sales", examined.select(*cols, *rule_cols), SALE_RULES, tuple(cols), ("page_id", "row_pos"))
 
 
-def number_sales(valid: DataFrame, start: Column | int = 1) -> DataFrame:
+def number_sales(valid: DataFrame, start: Column | int = 1, cache_input: bool = True) -> DataFrame:
     """Give valid sales gap-free ids in ``(page_id, row_pos)`` order."""
-    numbered = assign_dense_ids(valid, ["page_id", "row_pos"], "sale_id", start=start)
+    numbered = assign_dense_ids(valid, ["page_id", "row_pos"], "sale_id", start=start, cache_input=cache_input)
     return numbered.select(
         "sale_id", "customer_id", "customer_name", "product_id", "sold_at", "page_id", "row_pos"
     )
@@ -253,7 +253,7 @@ def curate(raw: RawTables) -> Curated:
     # quarantine; caching them computes parsing, de-duplication and name
     # resolution once for all three.
     sales_c = replace(sales_c, examined=sales_c.examined.persist())
-    sales = number_sales(sales_c.valid())
+    sales = number_sales(sales_c.valid(), cache_input=False)
     return Curated(
         products_checked=products_c,
         customers_checked=customers_c,
