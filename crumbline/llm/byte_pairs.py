@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crumbline.llm.tokens import WordwiseEncoder
+from crumbline.llm.tokens import worker_encoder
 
 # The usual split of byte-level tokenizers: contractions, then words, numbers and other signs with the space before.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -87,7 +87,7 @@ def encode_bytes(documents: DataFrame, ranks: dict[bytes, int], offsets: bool =
     tokenizer_json, table = tokenizer_from_ranks(ranks), token_table(ranks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordwiseEncoder(tokenizer_json)
+        encoder = worker_encoder(tokenizer_json)
         for batch in batches:
             texts = [text.as_py() or "" for text in batch.column(1)]
             ids = [encoder.encode(text) for text in texts]

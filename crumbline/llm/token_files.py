@@ -25,7 +25,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crumbline.llm.tokens import WordwiseEncoder
+from crumbline.llm.tokens import worker_encoder
 
 _WRITTEN = "name string, first_doc long, n_docs long, n_ids long, id_bytes int"
 
@@ -41,7 +41,7 @@ def write_token_files(
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordwiseEncoder(tokenizer_json, id_bytes), end_id.to_bytes(id_bytes, "little")
+        encoder, end = worker_encoder(tokenizer_json, id_bytes), end_id.to_bytes(id_bytes, "little")
         store, root = fs.FileSystem.from_uri(folder)
         name, out, doc_ids, offsets = f"tokens-{uuid.uuid4().hex}", None, [], [0]
         for batch in batches:

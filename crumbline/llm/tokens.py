@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+import types
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -22,7 +24,6 @@ from pyspark.sql import functions as F
 
 # White space as Unicode's White_Space property has it: without U+001C to U+001F.
 _PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-_JOINABLE = re.compile(r"[^\S\x1c-\x1f]+[\S\x1c-\x1f]+")
 
 
 def read_tokenizer(folder: str | None, file_name: str) -> str:
@@ -42,7 +43,7 @@ class WordwiseEncoder:
     emptied and filled again, which costs time and never changes a result.
     """
 
-    def __init__(self, tokenizer_json: str, id_bytes: int = 4, cache_pieces: int = 1_200_000) -> None:
+    def __init__(self, tokenizer_json: str, id_bytes: int = 4, cache_pieces: int = 900_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
@@ -66,7 +67,7 @@ class WordwiseEncoder:
 
     def _learn(self, pieces: set[str]) -> None:
         """Encode new pieces: those between white space as one text, the others each alone."""
-        joined = [piece for piece in pieces if _JOINABLE.fullmatch(piece)]
+        joined = [piece for piece in pieces if piece[0] in " \n" and not piece.isspace()]
         if joined:
             ends = np.cumsum([len(piece) for piece in joined])
             encoding = self._tokenizer.encode("".join(joined), add_special_tokens=False)
@@ -82,6 +83,15 @@ class WordwiseEncoder:
             self._cache[piece] = ids[start:end]
 
 
+def worker_encoder(tokenizer_json: str, id_bytes: int = 4) -> WordwiseEncoder:
+    """This worker process's encoder; the tasks that it runs one after another share the cache of pieces."""
+    shared = sys.modules.setdefault("crumbline_encoders", types.ModuleType("crumbline_encoders"))
+    key = (hash(tokenizer_json), id_bytes)
+    if getattr(shared, "key", None) != key:
+        shared.key, shared.encoder = key, WordwiseEncoder(tokenizer_json, id_bytes)
+    return shared.encoder
+
+
 def encode_documents(documents: DataFrame, tokenizer_json: str, end_id: int | None = None, id_bytes: int = 4) -> DataFrame:
     """``doc_id`` and ``ids`` (binary, little-endian unsigned) of every document's whole ``text``.
 
@@ -91,7 +101,7 @@ def encode_documents(documents: DataFrame, tokenizer_json: str, end_id: int | No
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordwiseEncoder(tokenizer_json, id_bytes)
+        encoder = worker_encoder(tokenizer_json, id_bytes)
         end = b"" if end_id is None else end_id.to_bytes(id_bytes, "little")
         for batch in batches:
             ids = [encoder.encode(text.as_py()) + end for text in batch.column(1)]
