@@ -3,11 +3,13 @@
 Every shingle of a text is hashed once; the hash chooses a bin and competes
 for its minimum.  Empty bins borrow from filled ones by a fixed random order
 of their own (optimal densification), so short texts get full signatures.
-Bands of bins make buckets.  In each bucket only edges to its smallest member
-are proposed (a star), so a bucket of n texts gives n - 1 candidates.  Where
-a bucket still holds texts of several groups after these are confirmed, its
-remaining pairs are compared by signature within the bucket and only the
-likely ones are confirmed, which finds links that a star misses.
+Bands of bins make buckets.  In each bucket only edges to one member are
+proposed (a star), so a bucket of n texts gives at most n - 1 candidates.
+Confirmed ones join groups, and further stars with other centres follow
+between the groups of a bucket until one finds nothing.  Where buckets then
+still hold several groups, their remaining pairs are compared by signature
+within the bucket and the likely ones are confirmed, so that no link is left
+to the choice of centres.
 
 Texts with equal shingle sets are one text throughout, however many there are.
 """
@@ -163,6 +165,25 @@ def connect(links: DataFrame) -> DataFrame:
             return roots
 
 
+def _star(grouped: DataFrame, seed: int) -> DataFrame:
+    """Candidates from one member of each bucket to those of other groups; ``grouped``: ``bucket``, ``id``, ``root``.
+
+    All buckets choose by one order of the ids, which ``seed`` changes, so
+    that buckets of the same texts propose the same pairs.
+    """
+    centres = grouped.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("id", F.lit(seed)), "id", "root")).alias("centre"))
+    pairs = grouped.join(centres, "bucket").where("root <> centre.root")
+    return pairs.select(F.col("centre.id").alias("a"), F.col("id").alias("b")).distinct()
+
+
+def _joined_groups(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` (``id``, ``root``) after the groups that ``links`` lie between have become one."""
+    root_of = lambda side: roots.select(F.col("id").alias(side), F.col("root").alias(f"root_{side}"))
+    between = links.join(root_of("a"), "a").join(root_of("b"), "b").select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+    merged = connect(between).select(F.col("id").alias("root"), F.col("root").alias("merged"))
+    return written(roots.join(merged, "root", "left").select("id", F.coalesce("merged", "root").alias("root")), "groups")
+
+
 def _missed_pairs(members: DataFrame, percent: int, block_rows: int = 2048) -> DataFrame:
     """Likely pairs between different groups of one bucket; ``members``: ``bucket``, ``id``, ``root``, ``sketch``.
 
@@ -211,17 +232,19 @@ def group_near_duplicates(documents: DataFrame, n_words: int = 5, percent: int =
         .dropDuplicates(["id"]), "texts"
     )
     in_buckets = texts.select("id", F.explode("bands").alias("bucket"))
-    centres = in_buckets.groupBy("bucket").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket", "a")
-    star = in_buckets.join(centres, "bucket").where("id <> a").select("a", F.col("id").alias("b")).distinct()
-    links = written(confirm_links(star, documents, n_words, percent), "links")
-    roots = connect(links)
-    shared = in_buckets.join(centres, "bucket").select("bucket", "id").join(roots, "id", "left")
-    grouped = shared.select("bucket", "id", F.coalesce("root", "id").alias("root"))
+    many = in_buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
+    shared = written(in_buckets.join(many, "bucket"), "buckets")
+    roots = texts.select("id", F.col("id").alias("root"))
+    seed = 0
+    while True:
+        grouped = shared.join(roots, "id")
+        found = written(confirm_links(_star(grouped, seed), documents, n_words, percent), "links")
+        if not found.limit(1).count():
+            break
+        roots, seed = _joined_groups(roots, found), seed + 1
     missed = _missed_pairs(grouped.join(texts.select("id", "sketch"), "id"), percent)
-    more = written(confirm_links(missed, documents, n_words, percent), "links")
-    if more.limit(1).count():
-        roots = connect(links.union(more))
-    members = first.join(roots, "id", "left").select("set_code", F.coalesce("root", "id").alias("root"))
+    roots = _joined_groups(roots, written(confirm_links(missed, documents, n_words, percent), "links"))
+    members = first.join(roots, "id").select("set_code", "root")
     result = signed.select("doc_id", "n_shingles", "set_code").join(members, "set_code", "left")
     component = F.coalesce("root", "doc_id")
     return result.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
