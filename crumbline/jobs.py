@@ -20,13 +20,13 @@ from crumbline.session import scratch_path
 from crumbline.sources import html_tables
 from crumbline.tables import RawTables, read_raw
 
-_models: dict[tuple[int, str], Model] = {}
+_models: dict[tuple[str, str], Model] = {}
 _lock = threading.Lock()
 
 
 def model_for(spark: SparkSession, base_dir: str) -> Model:
     """The curated model of ``base_dir`` for this session, built on first use."""
-    key = (id(spark), base_dir.rstrip("/"))
+    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"))
     with _lock:
         found = _models.get(key)
         if found is None:

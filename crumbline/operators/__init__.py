@@ -2,8 +2,7 @@
 
 from crumbline.operators.dedup import keep_first
 from crumbline.operators.ids import assign_dense_ids
-from crumbline.operators.joins import broadcast_if_small
 from crumbline.operators.namegroups import name_group_map
 from crumbline.operators.rules import Checked, with_rules
 
-__all__ = ["Checked", "assign_dense_ids", "broadcast_if_small", "keep_first", "name_group_map", "with_rules"]
+__all__ = ["Checked", "assign_dense_ids", "keep_first", "name_group_map", "with_rules"]

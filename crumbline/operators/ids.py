@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crumbline.operators.joins import broadcast_if_small
 from crumbline.session import scratch_path
 
-# Up to this many files the per-file offsets are inlined as a literal map.
-_LITERAL_OFFSETS = 4096
+def file_number(name: str) -> int:
+    """The partition a written file belongs to; names order as text only up to 99,999."""
+    return int(re.match(r"part-(\d+)", name)[1])
 
 
 def assign_dense_ids(
@@ -56,16 +57,10 @@ def assign_dense_ids(
     )
     counted = located.groupBy("_file").agg(F.count(F.lit(1)).alias("_n")).collect()
     offsets, running = [], 0
-    for name, size in sorted((r["_file"], r["_n"]) for r in counted):
+    for name, size in sorted(((r["_file"], r["_n"]) for r in counted), key=lambda file: file_number(file[0])):
         offsets.append((name, running))
         running += size
     base = start if isinstance(start, Column) else F.lit(start)
-    if len(offsets) <= _LITERAL_OFFSETS:
-        lookup = F.create_map(*[x for name, off in offsets for x in (F.lit(name), F.lit(off).cast("long"))])
-        offset = F.element_at(lookup, F.col("_file")) if offsets else F.lit(0).cast("long")
-        numbered = located.withColumn(id_col, (base + offset + F.col("_idx")).cast("long"))
-        return numbered.drop("_file", "_idx")
-    # Many files: keep the plan small and join the offsets instead.
-    table = broadcast_if_small(spark.createDataFrame(offsets, "_file string, _offset long"))
+    table = spark.createDataFrame(offsets, "_file string, _offset long")
     numbered = located.join(table, "_file").withColumn(id_col, (base + F.col("_offset") + F.col("_idx")).cast("long"))
     return numbered.drop("_file", "_idx", "_offset")

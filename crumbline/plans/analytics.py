@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crumbline.functions.money import points_for
-from crumbline.operators.joins import broadcast_if_small
 from crumbline.plans.model import Model
 
 MONEY = "decimal(20,2)"
@@ -271,7 +270,7 @@ def sales_to_deleted_customers(model: Model) -> DataFrame:
     """Sales history of deleted customers, including sales after the deletion time."""
     deleted = model.customers.where(F.col("is_deleted")).select("customer_id", "customer_name", "deleted_at")
     sales = model.sales.select("customer_id", "sold_at").join(
-        broadcast_if_small(deleted.select("customer_id", "deleted_at")), "customer_id"
+        deleted.select("customer_id", "deleted_at"), "customer_id"
     )
     agg = sales.groupBy("customer_id").agg(
         F.count(F.lit(1)).cast("long").alias("sales_count"),

@@ -19,6 +19,7 @@ Shared conventions:
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,6 @@ from crumbline.functions.text import null_sentinels, strip_space
 from crumbline.functions.timeparse import day_first_sale_time, wallclock_timestamp
 from crumbline.operators.dedup import keep_first
 from crumbline.operators.ids import assign_dense_ids
-from crumbline.operators.joins import broadcast_if_small
 from crumbline.operators.rules import Checked, with_rules
 from crumbline.tables import RawTables
 
@@ -101,7 +101,7 @@ def check_customers(customer_records: DataFrame) -> Checked:
 def check_memberships(membership_records: DataFrame, customers: DataFrame) -> Checked:
     """Memberships: keep first per id, parse both times, check the customer exists."""
     kept = keep_first(membership_records, ["id"], ["src_pos"])
-    known = broadcast_if_small(customers.select(F.col("customer_id").alias("_known_id")).distinct())
+    known = customers.select(F.col("customer_id").alias("_known_id")).distinct()
     shaped = kept.select(
         "src_pos",
         F.col("id").alias("membership_id"),
@@ -150,8 +150,8 @@ def resolve_sale_rows(rows: DataFrame, customers: DataFrame, overrides: DataFram
     ``customer_id``, ``product_id`` and the rule columns for ``cast``,
     ``unresolved`` and ``foreign_key``.
     """
-    candidates = broadcast_if_small(name_candidates(customers, overrides))
-    product_ids = broadcast_if_small(products.select(F.col("product_id").alias("_known_product")).distinct())
+    candidates = name_candidates(customers, overrides)
+    product_ids = products.select(F.col("product_id").alias("_known_product")).distinct()
     shaped = rows.withColumns({
         "customer_name": strip_space("cliente"),
         "product_id": integer_text(F.col("produto")),
@@ -223,13 +223,17 @@ class Curated:
     products: DataFrame
     customers: DataFrame
     memberships: DataFrame
-    sales: DataFrame  # includes page_id and row_pos for lineage
     overrides: DataFrame
 
     @property
     def checks(self) -> tuple[Checked, ...]:
         return (self.products_checked, self.customers_checked, self.memberships_checked, self.sales_checked)
 
+    @cached_property
+    def sales(self) -> DataFrame:
+        """Valid sales with their ids, ``page_id`` and ``row_pos``; numbered and written on first use."""
+        return number_sales(self.sales_checked.valid(), cache_input=False)
+
     @property
     def sales_table(self) -> DataFrame:
         return self.sales.select("sale_id", "customer_id", "customer_name", "product_id", "sold_at")
@@ -238,9 +242,10 @@ class Curated:
 def curate(raw: RawTables) -> Curated:
     """Curate all four tables from the raw exports.
 
-    The sales ids are assigned over a checkpointed copy of the valid sales,
-    so every report built on :attr:`Curated.sales` reads materialised rows
-    rather than recomputing parsing, de-duplication and name resolution.
+    Nothing is computed here: each table is read when it is used.  Sales get
+    their ids when :attr:`Curated.sales` is first asked for, over a written
+    copy of the valid sales, so every report reads materialised rows, and
+    jobs that need no sales, or refuse a load, never write any.
     """
     products_c = check_products(raw.menu_rows)
     customers_c = check_customers(raw.customer_records)
@@ -253,7 +258,6 @@ def curate(raw: RawTables) -> Curated:
     # quarantine; caching them computes parsing, de-duplication and name
     # resolution once for all three.
     sales_c = replace(sales_c, examined=sales_c.examined.persist())
-    sales = number_sales(sales_c.valid(), cache_input=False)
     return Curated(
         products_checked=products_c,
         customers_checked=customers_c,
@@ -262,6 +266,5 @@ def curate(raw: RawTables) -> Curated:
         products=products,
         customers=customers,
         memberships=memberships_c.valid(),
-        sales=sales,
         overrides=raw.identity_overrides,
     )

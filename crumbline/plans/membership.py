@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from crumbline.functions.money import BASE_RATE, BONUS_RATE, points_for
 from crumbline.functions.text import fold_name
 from crumbline.functions.timeparse import micros_ntz
-from crumbline.operators.joins import broadcast_if_small
 from crumbline.plans.model import Model
 
 MONEY = "decimal(20,2)"
@@ -57,7 +56,7 @@ def first_purchase_as_member(model: Model) -> DataFrame:
     *earliest* start, so memberships reduce to one start per group first.
     Ties at the earliest time go to the smallest product name.
     """
-    starts = broadcast_if_small(model.member_starts.groupBy("group_key").agg(F.min("started_at").alias("_s")))
+    starts = model.member_starts.groupBy("group_key").agg(F.min("started_at").alias("_s"))
     hits = _grouped_sales(model).join(starts, "group_key").where(F.col("sold_at") >= F.col("_s"))
     best = hits.groupBy("shown_name").agg(F.min(F.struct("sold_at", "product_name")).alias("_b"))
     return best.select(F.col("shown_name").alias("customer_name"), "_b.sold_at", "_b.product_name")
@@ -69,7 +68,7 @@ def last_purchase_before_membership(model: Model) -> DataFrame:
     Reduces memberships to the group's *latest* start; ties at the latest
     time go to the smallest product name.
     """
-    starts = broadcast_if_small(model.member_starts.groupBy("group_key").agg(F.max("started_at").alias("_s")))
+    starts = model.member_starts.groupBy("group_key").agg(F.max("started_at").alias("_s"))
     hits = _grouped_sales(model).join(starts, "group_key").where(F.col("sold_at") < F.col("_s"))
     latest = F.struct(
         (-micros_ntz("sold_at")).alias("_neg"), F.col("product_name").alias("_p"), F.col("sold_at").alias("_t")
@@ -89,7 +88,7 @@ def _pair_events(model: Model, sales: DataFrame) -> DataFrame:
     """
     starts = model.member_starts.groupBy("group_key", "started_at").agg(F.count(F.lit(1)).alias("mult"))
     totals = starts.groupBy("group_key").agg(F.sum("mult").alias("k"))
-    groups = broadcast_if_small(totals)
+    groups = totals
     zero = F.lit(0).cast("decimal(20,2)")
     sale_rows = (
         sales.where(F.col("sold_at").isNotNull())
@@ -155,7 +154,7 @@ def welcome_week_points(
     """
     sales = _grouped_sales(model).where(F.col("sold_at") <= _ts(cutoff))
     if names is not None:
-        wanted = broadcast_if_small(model.group_shown.where(_named(names, "shown_name")).select("group_key"))
+        wanted = model.group_shown.where(_named(names, "shown_name")).select("group_key")
         sales = sales.join(wanted, "group_key", "left_semi")
     events = _pair_events(model, sales)
     recent = Window.partitionBy("group_key").orderBy("_micros").rangeBetween(-window_hours * _HOUR_MICROS, 0)
@@ -179,7 +178,7 @@ def welcome_week_points(
 
 def _member_sales(model: Model) -> DataFrame:
     """Members' sales with ``first_start``: the start of the earliest membership of that id."""
-    starts = broadcast_if_small(model.first_start_by_id)
+    starts = model.first_start_by_id
     return model.priced_sales().join(starts, "customer_id")
 
 
@@ -261,7 +260,7 @@ def membership_report(model: Model) -> DataFrame:
     m = model.memberships
     sales = model.priced_sales().select("customer_id", "sold_at", "price")
     inside = (
-        sales.join(broadcast_if_small(m.select("membership_id", "customer_id", "started_at", "ended_at")), "customer_id")
+        sales.join(m.select("membership_id", "customer_id", "started_at", "ended_at"), "customer_id")
         .where((F.col("sold_at") >= F.col("started_at")) & (F.col("ended_at").isNull() | (F.col("sold_at") < F.col("ended_at"))))
         .groupBy("membership_id")
         .agg(F.count(F.lit(1)).alias("sales_count"), F.sum("price").alias("spend"))

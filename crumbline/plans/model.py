@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crumbline.functions.money import BONUS_PRODUCT
-from crumbline.operators.joins import broadcast_if_small
 from crumbline.operators.namegroups import name_group_map, name_matches
 from crumbline.plans.curation import Curated
 
@@ -73,7 +72,7 @@ class Model:
             F.col("group_key").alias("product_key"),
             "product_shown",
         )
-        return broadcast_if_small(_keep(out))
+        return _keep(out)
 
     @cached_property
     def customer_name_groups(self) -> DataFrame:
@@ -92,7 +91,7 @@ class Model:
             self.customer_name_groups.withColumnRenamed("name", "customer_name"), "customer_name"
         )
         shown = keyed.groupBy("group_key").agg(F.min("customer_name").alias("shown_name"))
-        return broadcast_if_small(_keep(keyed.join(shown, "group_key")))
+        return _keep(keyed.join(shown, "group_key"))
 
     @cached_property
     def group_shown(self) -> DataFrame:

@@ -27,15 +27,15 @@ def read_json_arrays(spark: SparkSession, path: str, element: T.StructType = CUS
     docs = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("_file"), F.col("value").alias("_doc")
     )
-    checked = docs.withColumn(
-        "_doc",
-        F.when(F.ltrim(F.col("_doc")).startswith("["), F.col("_doc")).otherwise(
-            F.raise_error(F.concat(F.lit("not a JSON array document: "), F.col("_file")))
-        ),
-    )
-    parsed = checked.select(
+    if len(docs.inputFiles()) != docs.count():
+        raise ValueError(f"an empty document under {path}")
+    # Within outer brackets, text after the first array no longer goes unread.
+    arrays = docs.select(
         "_file",
-        F.posexplode(F.from_json("_doc", T.ArrayType(element), {"mode": "FAILFAST"})).alias("_pos", "_rec"),
+        F.from_json(F.concat(F.lit("["), "_doc", F.lit("]")), T.ArrayType(T.ArrayType(element)), {"mode": "FAILFAST"}).alias("_arrays"),
     )
+    one = F.when(F.size("_arrays") == 1, F.get("_arrays", F.lit(0)))
+    refused = F.raise_error(F.concat(F.lit("not one JSON array: "), F.col("_file")))
+    parsed = arrays.select("_file", F.posexplode(F.coalesce(one, refused)).alias("_pos", "_rec"))
     numbered = number_across_files(parsed, "_file", "_pos")
     return numbered.select("src_pos", *[F.col(f"_rec.{f.name}").alias(f.name) for f in element.fields])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crumbline.sources.ordered_files import number_across_files
 
@@ -22,26 +23,19 @@ def read_menu_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Files have a header, ``;`` separators and double quotes (inner quotes
     doubled); quoted values may hold separators, quotes, tabs and
-    newlines.  Every column is read as text and bound by its header name.
+    newlines.  Every column is read as text and bound by its header name;
+    files whose headers differ fail the job.
     A quoted empty field gives ``''`` and an unquoted one NULL.  ``src_pos``
     counts data lines from 1 over files in name order, then line order.
     A whole file is parsed by one task (quoted newlines make files
     unsplittable), so parallelism comes from the number of files.
     """
-    raw = (
-        spark.read.options(
-            sep=";",
-            header=True,
-            quote='"',
-            escape='"',
-            multiLine=True,
-            mode="FAILFAST",
-            encoding="UTF-8",
-            nullValue=_NO_VALUE,
-            inferSchema=False,
-        )
-        .csv(path)
+    reader = spark.read.options(
+        sep=";", header=True, quote='"', escape='"', multiLine=True, mode="FAILFAST", encoding="UTF-8", nullValue=_NO_VALUE,
     )
+    names = reader.csv(path).columns
+    # Columns bind by position, so each file's own header is compared with these names.
+    raw = reader.option("enforceSchema", False).schema(T.StructType([T.StructField(n, T.StringType()) for n in names])).csv(path)
     missing = [h for h in MENU_CSV_COLUMNS if h not in raw.columns]
     if missing:
         raise ValueError(f"CSV header lacks {missing}")

@@ -61,6 +61,38 @@ def test_json_document_that_is_not_an_array_fails(spark):
         read_json_arrays(spark, folder).collect()
 
 
+@pytest.mark.parametrize("text", ['[{"id": 1}] [{"id": 2}]', '[{"id": 1}], [{"id": 2}]', '[{"id": 1}] junk', ""])
+def test_json_document_with_more_or_less_than_one_array_fails(spark, tmp_path, text):
+    (tmp_path / "doc.json").write_text(text)
+    with pytest.raises(Exception):
+        read_json_arrays(spark, str(tmp_path)).collect()
+
+
+def test_menu_files_with_another_header_order_fail(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('ITEM_ID;ITEM_NOME;ITEM_PRECO_CENTS\n"1";"Bolo";"100"\n')
+    (tmp_path / "b.csv").write_text('ITEM_NOME;ITEM_ID;ITEM_PRECO_CENTS\n"Torta";"2";"200"\n')
+    with pytest.raises(Exception):
+        read_menu_csv(spark, str(tmp_path)).collect()
+
+
+def test_an_unreadable_commit_log_is_an_error(spark, tmp_path):
+    from crumbline.sources.committed import committed_runs, write_committed
+
+    root = str(tmp_path)
+    assert committed_runs(spark, root) == []
+    write_committed(spark.range(3), root, "k")
+    assert [key for key, _ in committed_runs(spark, root)] == ["k"]
+    (tmp_path / "_commits" / "broken.json").write_text("{not a record")
+    with pytest.raises(Exception):
+        committed_runs(spark, root)
+
+
+def test_files_are_ordered_by_number():
+    from crumbline.operators.ids import file_number
+
+    assert sorted(["part-100000-a.parquet", "part-99999-b.parquet"], key=file_number) == ["part-99999-b.parquet", "part-100000-a.parquet"]
+
+
 def test_land_payloads_from_file_urls(spark):
     from crumbline.sources.http_landing import land_payloads
 
