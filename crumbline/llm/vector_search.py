@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PAGE_SIZE = 128
+PAGE_SIZE = 512
 FANOUT = 12
 
 PAGES = (

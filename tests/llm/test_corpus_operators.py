@@ -57,12 +57,12 @@ def test_a_detection_inside_a_better_one_is_dropped():
 def test_top_k_equals_brute_force(spark):
     random = np.random.default_rng(1)
     rows = [(i, [float(x) for x in random.normal(size=6).round(1)], 0) for i in range(700)]
-    rows += [(i, rows[0][1], 0) for i in range(700, 1100)] + [(2000, None, 0), (2001, [1.0, None] + [0.0] * 4, 0), (2002, [math.nan] * 6, 0)]
+    rows += [(i, rows[0][1], 0) for i in range(700, 3000)] + [(5000, None, 0), (5001, [1.0, None] + [0.0] * 4, 0), (5002, [math.nan] * 6, 0)]
     vectors = vector_search.whole_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, rank int"))
-    got = sorted(map(tuple, vector_search.search_top_k(vectors, F.col("vec_id") % 50 == 0, 5, tree_rows=300, block_rows=10).collect()))
-    whole = {i: np.floor(256 * np.array(v, np.float32).astype(float)).astype(int) for i, v, _ in rows[:1100]}
+    got = sorted(map(tuple, vector_search.search_top_k(vectors, F.col("vec_id") % 50 == 0, 5, tree_rows=1000, block_rows=10).collect()))
+    whole = {i: np.floor(256 * np.array(v, np.float32).astype(float)).astype(int) for i, v, _ in rows[:3000]}
     want = []
-    for query in range(0, 1100, 50):
+    for query in range(0, 3000, 50):
         best = sorted((-int(v @ whole[query]), i) for i, v in whole.items() if i != query)[:5]
         want += [(query, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
     assert got == sorted(want)
