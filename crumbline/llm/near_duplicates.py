@@ -5,11 +5,11 @@ for its minimum.  Empty bins borrow from filled ones by a fixed random order
 of their own (optimal densification), so short texts get full signatures.
 Bands of bins make buckets.  In each bucket only edges to one member are
 proposed (a star), so a bucket of n texts gives at most n - 1 candidates.
-Confirmed ones join groups, and further stars with other centres follow
-between the groups of a bucket until one finds nothing.  Where buckets then
-still hold several groups, their remaining pairs are compared by signature
-within the bucket and the likely ones are confirmed, so that no link is left
-to the choice of centres.
+Confirmed ones join groups, and a second star with other centres follows
+between the groups of each bucket.  Where buckets then still hold several
+groups, the texts of different groups are compared inside the bucket, and only
+links that join two groups leave it, so that no link is left to the choice of
+centres and a bucket of n texts still gives few candidates.
 
 Texts with equal shingle sets are one text throughout, however many there are.
 """
@@ -28,6 +28,8 @@ from crumbline.llm.scratch import written
 
 N_BINS = 252
 ROWS_PER_BAND = 6
+# Texts are compared inside buckets by this many of their smallest hashes; most texts have fewer, and all count.
+COMPARED_HASHES = 4096
 
 # Fixed random numbers: a factor for polynomial hashes, and each bin's order of the bins it borrows from.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -96,7 +98,7 @@ def _bands(least: np.ndarray) -> np.ndarray:
 
 
 def sign_documents(documents: DataFrame, n_words: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_code`` (equal for equal shingle sets), ``bands`` and ``sketch`` (a byte per bin)."""
+    """``doc_id``, ``n_shingles``, ``set_code`` (equal for equal shingle sets) and ``bands``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,20 +106,16 @@ def sign_documents(documents: DataFrame, n_words: int) -> DataFrame:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 shingles = shingle_set(text.as_py(), n_words)
                 if not len(shingles):
-                    rows.append((doc_id, 0, None, None, None))
+                    rows.append((doc_id, 0, None, None))
                     continue
-                least = signature(shingles)
                 code = np.array([np.bitwise_xor.reduce(shingles), shingles.sum(), len(shingles)], np.uint64).tobytes()
-                rows.append((doc_id, len(shingles), code, _bands(least).view(np.int64), least.astype(np.uint8).tobytes()))
-            kinds = (pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["doc_id", "n_shingles", "set_code", "bands", "sketch"]
-            ) if rows else pa.RecordBatch.from_pylist([], pa.schema([
-                (n, k) for n, k in zip(("doc_id", "n_shingles", "set_code", "bands", "sketch"), kinds)
-            ]))
+                rows.append((doc_id, len(shingles), code, _bands(signature(shingles)).view(np.int64)))
+            kinds = {"doc_id": pa.int64(), "n_shingles": pa.int64(), "set_code": pa.binary(), "bands": pa.list_(pa.int64())}
+            columns = zip(*rows) if rows else [()] * len(kinds)
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], list(kinds))
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, set_code binary, bands array<long>, sketch binary"
+        sign, "doc_id long, n_shingles long, set_code binary, bands array<long>"
     )
 
 
@@ -184,33 +182,71 @@ def _joined_groups(roots: DataFrame, links: DataFrame) -> DataFrame:
     return written(roots.join(merged, "root", "left").select("id", F.coalesce("merged", "root").alias("root")), "groups")
 
 
-def _missed_pairs(members: DataFrame, percent: int, block_rows: int = 2048) -> DataFrame:
-    """Likely pairs between different groups of one bucket; ``members``: ``bucket``, ``id``, ``root``, ``sketch``.
+def smallest_hashes(documents: DataFrame, n_words: int) -> DataFrame:
+    """``id`` and ``hashes``: the upper halves of each text's ``COMPARED_HASHES`` smallest shingle hashes, in order."""
 
-    Signatures are compared in blocks inside a task, and only pairs that
-    agree in nearly enough bins leave it.  The margin is six standard errors.
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [(shingle_set(text.as_py(), n_words)[:COMPARED_HASHES] >> np.uint64(32)).astype("<u4").tobytes() for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary())], ["id", "hashes"])
+
+    return documents.select(F.col("doc_id").cast("long").alias("id"), "text").mapInArrow(take, "id long, hashes binary")
+
+
+def alike(one: np.ndarray, others: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``others`` seem to share ``percent`` hundredths of the union with ``one``, and for which all hashes were there.
+
+    Where a text has more hashes than are kept, both count up to the last one
+    kept of either, and a margin of six standard errors is allowed.
+    """
+    everything = np.uint32(0xFFFFFFFF)
+    last = lambda hashes: hashes[-1] if len(hashes) == COMPARED_HASHES else everything
+    upto = np.minimum(np.array([last(x) for x in others], np.uint32), last(one))
+    sizes = np.array([len(x) for x in others])
+    starts, values = np.cumsum(sizes) - sizes, np.concatenate(others)
+    counted = values <= np.repeat(upto, sizes)
+    in_both = counted & (one[np.minimum(np.searchsorted(one, values), len(one) - 1)] == values)
+    common = np.add.reduceat(in_both.astype(np.int64), starts)
+    union = np.searchsorted(one, upto, "right") + np.add.reduceat(counted.astype(np.int64), starts) - common
+    whole = upto == everything
+    margin = 600 * np.sqrt(percent / 100 * (1 - percent / 100) / COMPARED_HASHES)
+    return 100 * common >= np.where(whole, percent, percent - margin) * union, whole
+
+
+def _missed_links(members: DataFrame, percent: int, block_rows: int = 2048) -> DataFrame:
+    """Likely links between groups that share a bucket; ``members``: ``bucket``, ``id``, ``root``, ``bands``, ``hashes``.
+
+    A bucket is compared in blocks, each pair in the first bucket that it
+    shares.  Groups that a link joins count as one from then on, so a task
+    returns fewer links than it has texts, except among very long texts,
+    whose links are only estimated here.
     """
-    share = percent / 100
-    margin = share - 6 * float(np.sqrt(share * (1 - share) / N_BINS))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("id")
-        ids, roots, blocks = (group[c].to_numpy() for c in ("id", "root", "block"))
-        sketches = np.stack([np.frombuffer(s, np.uint8) for s in group["sketch"]])
-        pairs = []
+        bucket, within = group["bucket"].iat[0], group["low"].iat[0] == group["high"].iat[0]
+        ids, roots, blocks = (group[c].to_numpy(copy=True) for c in ("id", "root", "block"))
+        bands, hashes = np.stack(group["bands"]), [np.frombuffer(h, "<u4") for h in group["hashes"]]
+        links = []
         for i in range(len(ids) - 1):
-            others = i + 1 + np.flatnonzero(roots[i + 1 :] != roots[i])
-            if group["low"].iat[0] != group["high"].iat[0]:
-                others = others[blocks[others] != blocks[i]]
-            agree = (sketches[others] == sketches[i]).mean(axis=1)
-            pairs += [(ids[i], ids[j]) for j in others[agree >= margin]]
-        return pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
-
-    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("r0"), F.max("root").alias("r1"))
-    mixed = members.join(sizes.where("r0 <> r1").select("bucket", F.ceil(F.col("n") / block_rows).alias("n_blocks")), "bucket")
-    dealt = mixed.withColumn("block", F.pmod(F.xxhash64("id"), F.col("n_blocks")))
+            others = i + 1 + np.flatnonzero((roots[i + 1 :] != roots[i]) & (within | (blocks[i + 1 :] != blocks[i])))
+            first_shared = bands[i][(bands[others] == bands[i]).argmax(axis=1)]
+            others = others[first_shared == bucket]
+            if not len(others):
+                continue
+            linked, whole = alike(hashes[i], [hashes[j] for j in others], percent)
+            links += [(ids[i], ids[j]) for j in others[linked & ~whole]]
+            for j in others[linked & whole]:
+                if roots[j] != roots[i]:
+                    links.append((ids[i], ids[j]))
+                    roots[roots == roots[j]] = roots[i]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+    dealt = members.join(sizes.select("bucket", F.ceil(F.col("n") / block_rows).alias("n_blocks")), "bucket")
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("id"), F.col("n_blocks")))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
-    dealt = dealt.select("bucket", "id", "root", "sketch", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    dealt = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     return dealt.groupBy("bucket", "low", "high").applyInPandas(compare, "a long, b long").distinct()
 
 
@@ -228,21 +264,22 @@ def group_near_duplicates(documents: DataFrame, n_words: int = 5, percent: int =
     filled = signed.where("n_shingles > 0")
     first = filled.groupBy("set_code").agg(F.min("doc_id").alias("id"))
     texts = written(
-        first.join(filled.select("set_code", F.col("doc_id").alias("id"), "bands", "sketch"), ["set_code", "id"])
+        first.join(filled.select("set_code", F.col("doc_id").alias("id"), "bands"), ["set_code", "id"])
         .dropDuplicates(["id"]), "texts"
     )
     in_buckets = texts.select("id", F.explode("bands").alias("bucket"))
     many = in_buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     shared = written(in_buckets.join(many, "bucket"), "buckets")
     roots = texts.select("id", F.col("id").alias("root"))
-    seed = 0
-    while True:
-        grouped = shared.join(roots, "id")
-        found = written(confirm_links(_star(grouped, seed), documents, n_words, percent), "links")
-        if not found.limit(1).count():
-            break
-        roots, seed = _joined_groups(roots, found), seed + 1
-    missed = _missed_pairs(grouped.join(texts.select("id", "sketch"), "id"), percent)
+    for seed in range(2):
+        found = confirm_links(_star(shared.join(roots, "id"), seed), documents, n_words, percent)
+        roots = _joined_groups(roots, written(found, "links"))
+    grouped = shared.join(roots, "id")
+    mixed = grouped.groupBy("bucket").agg(F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 <> r1")
+    open_texts = written(grouped.join(mixed.select("bucket"), "bucket"), "open")
+    compared = documents.join(open_texts.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    hashes = texts.select("id", "bands").join(smallest_hashes(compared, n_words), "id")
+    missed = _missed_links(open_texts.join(hashes, "id"), percent)
     roots = _joined_groups(roots, written(confirm_links(missed, documents, n_words, percent), "links"))
     members = first.join(roots, "id").select("set_code", "root")
     result = signed.select("doc_id", "n_shingles", "set_code").join(members, "set_code", "left")
