@@ -347,10 +347,11 @@ def extract_sale_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def admit_arriving_sales(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Judge arriving rows and write admitted and rejected rows to separate folders."""
-    rows = html_tables.extract_sale_pages(read_raw(spark, base_dir, "sale_pages"))
+    rows = html_tables.extract_sale_pages(read_raw(spark, base_dir, "sale_pages")).persist()  # read for names and for rows
     judged = admission.admit_arriving_sales(rows, model_for(spark, base_dir).customers)
     target = target or scratch_path(spark, "admission")
     admission.write_admission(judged, target)
+    rows.unpersist()
     _, run_dir = loading.latest_run(spark, target)
     return spark.read.parquet(f"{run_dir}/admitted").unionByName(spark.read.parquet(f"{run_dir}/rejected"))
 
@@ -359,12 +360,9 @@ def append_sales_with_ids(spark: SparkSession, base_dir: str, target: str | None
     """Admit, check and number arriving sales after the curated ones, then append them."""
     m = model_for(spark, base_dir)
     rows = html_tables.extract_sale_pages(read_raw(spark, base_dir, "sale_pages"))
-    judged = admission.judge_rows(rows, m.customers).where("admitted")
-    checked = admission.check_arriving(judged, m.customers, m.curated.overrides, m.curated.products)
     last = m.sales.agg(F.max("sale_id").alias("x")).first()["x"] or 0
-    appended = admission.appended_sales(checked, last + 1)
-    admission.append_sales(appended, target or scratch_path(spark, "published"), quarantine=checked.quarantine())
-    return appended
+    target = target or scratch_path(spark, "published")
+    return admission.append_new_pages(rows, m.customers, m.curated.overrides, m.curated.products, target, last)
 
 
 def late_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:

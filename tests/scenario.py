@@ -1,9 +1,9 @@
-"""A small invented bakery scenario with hand-worked answers (made up for the tests).
+"""A small bakery scenario with hand-worked answers (people, times and prices are made up for the tests).
 
-Six customers (two share the name Daniel; the older Daniel record is
-deleted and the override pins the name to id 6), five memberships, five
-products and fourteen sales on one page.  Sale row 3 repeats row 2 and is
-dropped, so the thirteen kept sales get ids 1..13.
+Six customers: two are called Caio, of whom the older record is deleted and
+the override pins the name to id 5; Inês never buys.  Beatriz has renewed her
+membership.  Sale row 4 repeats row 3 and is dropped, so the eleven kept
+sales get ids 1..11.
 """
 
 from __future__ import annotations
@@ -13,43 +13,39 @@ import datetime as dt
 from crumbline.tables import RawTables
 
 MENU = [
-    (1, "1", "Pão de Queijo un.", "500"),
-    (2, "2", "Pão Francês un.", "200"),
-    (3, "3", "Biscoito de Pouvilho Doce 500g", "1200"),
-    (4, "4", "Biscoito de Pouvilho Azedo 500g", "1200"),
-    (5, "5", "Rosca com Creme de Confeiteiro un.", "300"),
+    (1, "1", "Pão de Queijo un.", "450"),
+    (2, "2", "Café coado 200 ml", "600"),
+    (3, "3", "Bolo de fubá fatia", "850"),
+    (4, "4", "Torta de limão fatia", "1400"),
 ]
 CUSTOMERS = [
-    (1, 1, "Joel", "false", None),
-    (2, 2, "Manoel", "false", None),
-    (3, 3, "Samuel", "false", None),
-    (4, 4, "Daniel", "true", "2024-11-12T10:00:00.000Z"),
-    (5, 5, "Manuel", "false", None),
-    (6, 6, "Daniel", "false", None),
+    (1, 1, "Beatriz", "false", None),
+    (2, 2, "Otávio", "false", None),
+    (3, 3, "Caio", "true", "2025-01-03T09:00:00.000Z"),
+    (4, 4, "Lívia", "false", None),
+    (5, 5, "Caio", "false", None),
+    (6, 6, "Inês", "false", None),
 ]
 MEMBERSHIPS = [
-    (1, 1, 1, "2025-01-01T13:00:00.000Z", "2025-02-05T15:00:00.000Z"),
-    (2, 2, 3, "2025-02-13T13:45:00.000Z", None),
-    (3, 3, 4, "2025-02-09T09:45:00.000Z", "2025-02-10T12:32:00.000Z"),
-    (4, 4, 6, "2025-02-13T07:12:31.000Z", None),
-    (5, 5, 5, "2025-02-09T09:45:00.000Z", "2025-03-31T12:32:00.000Z"),
+    (1, 1, 1, "2025-01-10T08:00:00.000Z", "2025-01-31T08:00:00.000Z"),
+    (2, 2, 1, "2025-02-01T08:00:00.000Z", None),
+    (3, 3, 3, "2025-01-05T12:00:00.000Z", "2025-01-20T12:00:00.000Z"),
+    (4, 4, 4, "2025-02-10T09:30:00.000Z", None),
 ]
-OVERRIDES = [("Daniel", 6)]
+OVERRIDES = [("Caio", 5)]
 SALES = [  # (customer name, product id, sale time) in page order
-    ("Joel", "2", "01/01/2025 as 09h43"),
-    ("Joel", "1", "01/01/2025 as 13h00"),
-    ("Joel", "1", "01/01/2025 as 13h00"),
-    ("Joel", "1", "10/02/2025 as 08h00"),
-    ("Manoel", "3", "10/02/2025 as 08h00"),
-    ("Manoel", "5", "10/02/2025 as 08h00"),
-    ("Daniel", "3", "01/02/2025 as 10h00"),
-    ("Daniel", "2", "11/02/2025 as 10h00"),
-    ("Daniel", "2", "17/02/2025 as 10h00"),
-    ("Samuel", "5", "13/02/2025 as 09h00"),
-    ("Samuel", "4", "19/02/2025 as 13h45"),
-    ("Samuel", "4", "19/02/2025 as 13h46"),
-    ("Samuel", "1", "28/02/2025 as 00h00"),
-    ("Samuel", "1", "28/02/2025 as 08h00"),
+    ("Otávio", "3", "06/01/2025 as 10h15"),
+    ("Beatriz", "2", "06/01/2025 as 10h15"),
+    ("Beatriz", "1", "12/01/2025 as 07h40"),
+    ("Caio", "1", "04/01/2025 as 16h05"),
+    ("Caio", "1", "04/01/2025 as 16h05"),
+    ("Caio", "4", "12/01/2025 as 07h40"),
+    ("Beatriz", "4", "09/02/2025 as 09h00"),
+    ("Lívia", "2", "09/02/2025 as 09h00"),
+    ("Lívia", "3", "10/02/2025 as 09h30"),
+    ("Lívia", "2", "27/02/2025 as 11h00"),
+    ("Otávio", "3", "27/02/2025 as 11h00"),
+    ("Otávio", "1", "27/02/2025 as 11h00"),
 ]
 FETCHED = dt.datetime(2025, 3, 1, 6, 0)
 

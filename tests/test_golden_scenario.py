@@ -1,4 +1,4 @@
-"""Every report on the invented scenario, against answers worked out by hand."""
+"""Every report on the made-up scenario, against answers worked out by hand."""
 
 from __future__ import annotations
 
@@ -7,124 +7,152 @@ from decimal import Decimal
 
 import pytest
 
+import scenario as sc
 from crumbline.plans import analytics, membership, reports
 from crumbline.plans.curation import curate
 from crumbline.plans.model import Model
-from scenario import raw_tables
 
-PQ, PF, BD, BA, RC = (
-    "Pão de Queijo un.",
-    "Pão Francês un.",
-    "Biscoito de Pouvilho Doce 500g",
-    "Biscoito de Pouvilho Azedo 500g",
-    "Rosca com Creme de Confeiteiro un.",
-)
+PAO, CAFE, BOLO, TORTA = (name for _, _, name, _ in sc.MENU)
+JAN, FEB = dt.date(2025, 1, 1), dt.date(2025, 2, 1)
+at, day = dt.datetime, dt.date
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return Model(curate(raw_tables(spark)))
+    return Model(curate(sc.raw_tables(spark)))
 
 
 def rows(df, *cols):
-    return sorted(tuple(r[c] for c in cols) for r in df.collect())
+    """The rows in order of their text; amounts as floats, which are exact for the few cents here."""
+    plain = lambda v: float(v) if isinstance(v, Decimal) else v
+    return sorted((tuple(plain(r[c]) for c in cols or df.columns) for r in df.collect()), key=str)
 
 
-def test_curated_sales_drop_the_repeat_and_pin_daniel(model):
+def test_curated_sales_drop_the_repeat_and_pin_the_shared_name(model):
     sales = model.sales.orderBy("sale_id").collect()
-    assert [s.sale_id for s in sales] == list(range(1, 14))
-    assert {s.customer_id for s in sales if s.customer_name == "Daniel"} == {6}
-
-
-def test_customer_spend(model):
-    got = reports.customer_spend(model).collect()
-    assert [(r.customer_name, r.total_spent) for r in got] == [
-        ("Daniel", Decimal("16.00")), ("Joel", Decimal("12.00")), ("Manoel", Decimal("15.00")), ("Samuel", Decimal("37.00"))
+    assert [s.sale_id for s in sales] == list(range(1, 12))
+    assert {s.customer_id for s in sales if s.customer_name == "Caio"} == {5}
+
+
+# Expected rows stand in the order of the report's columns.
+REPORTS = {
+    "customer_spend": (reports.customer_spend, {}, [("Beatriz", 24.5), ("Caio", 18.5), ("Lívia", 20.5), ("Otávio", 21.5)]),
+    "visit_days": (reports.visit_days, {}, [("Beatriz", 3), ("Caio", 2), ("Lívia", 3), ("Otávio", 2)]),
+    # Three products were sold three times each: the smallest name wins.
+    "best_seller": (reports.best_seller, {}, [(BOLO, 3)]),
+    "loyalty_points": (reports.loyalty_points, {}, [("Beatriz", 290.0), ("Caio", 230.0), ("Lívia", 205.0), ("Otávio", 260.0)]),
+    "top_customers_by_spend": (reports.top_customers_by_spend, {"k": 2}, [(1, "Beatriz", 24.5), (2, "Otávio", 21.5)]),
+    "top_products": (reports.top_products, {"k": 2}, [(1, 1, PAO, 3), (1, 2, CAFE, 3), (1, 3, BOLO, 3)]),
+    "items_before_membership": (membership.items_before_membership, {}, [("Beatriz", 3), ("Caio", 1), ("Lívia", 1)]),
+    "spend_before_membership": (membership.spend_before_membership, {}, [("Beatriz", 16.5), ("Caio", 4.5), ("Lívia", 6.0)]),
+    # Beatriz has two memberships, so each of her sales counts twice; Lívia buys in the minute hers starts.
+    "welcome_week_points": (membership.welcome_week_points, {"names": ["beatriz", "Livia"]}, [("Beatriz", 580.0), ("Lívia", 290.0)]),
+    # The 30 days after 10 January 08:00 end an hour before the sale of 9 February.
+    "spend_around_membership_start": (membership.spend_around_membership_start, {}, [
+        (1, at(2025, 1, 10, 8), 1, 6.0, 1, 4.5), (3, at(2025, 1, 5, 12), 0, 0.0, 0, 0.0), (4, at(2025, 2, 10, 9, 30), 1, 6.0, 2, 14.5),
+    ]),
+    "membership_report": (membership.membership_report, {}, [
+        (1, 1, at(2025, 1, 10, 8), at(2025, 1, 31, 8), 21, 1, 4.5), (2, 1, at(2025, 2, 1, 8), None, None, 1, 14.0),
+        (3, 3, at(2025, 1, 5, 12), at(2025, 1, 20, 12), 15, 0, 0.0), (4, 4, at(2025, 2, 10, 9, 30), None, None, 2, 14.5),
+    ]),
+    "members_by_month": (membership.members_by_month, {}, [(JAN, 2, 2), (FEB, 1, 3)]),
+    "lapsed_members": (membership.lapsed_members, {"days": 10}, [(1, at(2025, 2, 9, 9), 18)]),
+    "no_lapsed_members": (membership.lapsed_members, {}, []),
+    "membership_after_deletion": (membership.membership_after_deletion, {}, [(3, 3, at(2025, 1, 5, 12), at(2025, 1, 3, 9))]),
+    "visit_gap_stats": (analytics.visit_gap_stats, {}, [(1, 3, 17.0, 28), (2, 2, 52.0, 52), (4, 3, 9.0, 17), (5, 2, 8.0, 8)]),
+    "visit_streaks": (analytics.visit_streaks, {}, [(1, 1, day(2025, 1, 6)), (2, 1, day(2025, 1, 6)), (4, 2, day(2025, 2, 9)), (5, 1, day(2025, 1, 4))]),
+    "product_pairs_same_visit": (analytics.product_pairs_same_visit, {"min_baskets": 1}, [(1, 3, 1)]),
+    "running_points_balance": (analytics.running_points_balance, {}, [
+        (1, day(2025, 1, 6), 60.0, 60.0), (1, day(2025, 1, 12), 90.0, 150.0), (1, day(2025, 2, 9), 140.0, 290.0),
+        (2, day(2025, 1, 6), 85.0, 85.0), (2, day(2025, 2, 27), 175.0, 260.0),
+        (4, day(2025, 2, 9), 60.0, 60.0), (4, day(2025, 2, 10), 85.0, 145.0), (4, day(2025, 2, 27), 60.0, 205.0),
+        (5, day(2025, 1, 4), 90.0, 90.0), (5, day(2025, 1, 12), 140.0, 230.0),
+    ]),
+    "new_customers_by_month": (analytics.new_customers_by_month, {}, [(JAN, 3), (FEB, 1)]),
+    "inactive_customers": (analytics.inactive_customers, {}, [(6, "Inês", False)]),
+    "kpi_daily": (analytics.kpi_daily, {}, [
+        (day(2025, 1, 4), 4.5, 1, 1), (day(2025, 1, 6), 14.5, 2, 2), (day(2025, 1, 12), 18.5, 2, 2),
+        (day(2025, 2, 9), 20.0, 2, 2), (day(2025, 2, 10), 8.5, 1, 1), (day(2025, 2, 27), 19.0, 3, 2),
+    ]),
+    "monthly_product_revenue": (analytics.monthly_product_revenue, {}, [
+        (JAN, 1, PAO, 2, 9.0), (JAN, 2, CAFE, 1, 6.0), (JAN, 3, BOLO, 1, 8.5), (JAN, 4, TORTA, 1, 14.0),
+        (FEB, 1, PAO, 1, 4.5), (FEB, 2, CAFE, 2, 12.0), (FEB, 3, BOLO, 2, 17.0), (FEB, 4, TORTA, 1, 14.0),
+    ]),
+    "hourly_sales_profile": (analytics.hourly_sales_profile, {}, [
+        (1, 9, 1, 8.5), (1, 10, 2, 14.5), (4, 11, 3, 19.0), (6, 16, 1, 4.5), (7, 7, 2, 18.5), (7, 9, 2, 20.0),
+    ]),
+}
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_report(model, name):
+    report, options, expected = REPORTS[name]
+    assert rows(report(model, **options)) == sorted(expected, key=str)
+
+
+def test_first_purchases(model):
+    own = [
+        ("Beatriz", at(2025, 1, 6, 10, 15), CAFE), ("Caio", at(2025, 1, 4, 16, 5), PAO),
+        ("Lívia", at(2025, 2, 9, 9), CAFE), ("Otávio", at(2025, 1, 6, 10, 15), BOLO),
     ]
+    columns = ("customer_name", "sold_at", "product_name")
+    assert rows(reports.first_purchase_per_customer(model), *columns) == sorted(own, key=str)
+    # Without the tie to the customer, Beatriz's later sale in the minute of Lívia's first one matches too.
+    assert rows(reports.first_purchase(model), *columns) == sorted([*own, ("Beatriz", at(2025, 2, 9, 9), TORTA)], key=str)
 
 
-def test_visit_days(model):
-    assert rows(reports.visit_days(model), "customer_name", "visit_days") == [
-        ("Daniel", 3), ("Joel", 2), ("Manoel", 1), ("Samuel", 3)
-    ]
-
-
-def test_first_purchase_uncorrelated(model):
-    t = dt.datetime
-    assert rows(reports.first_purchase(model), "customer_name", "sold_at", "product_name") == sorted([
-        ("Joel", t(2025, 1, 1, 9, 43), PF), ("Joel", t(2025, 2, 10, 8, 0), PQ), ("Manoel", t(2025, 2, 10, 8, 0), BD),
-        ("Manoel", t(2025, 2, 10, 8, 0), RC), ("Daniel", t(2025, 2, 1, 10, 0), BD), ("Samuel", t(2025, 2, 13, 9, 0), RC),
-    ])
-
-
-def test_first_purchase_per_customer(model):
-    t = dt.datetime
-    assert rows(reports.first_purchase_per_customer(model), "customer_name", "sold_at", "product_name") == sorted([
-        ("Joel", t(2025, 1, 1, 9, 43), PF), ("Manoel", t(2025, 2, 10, 8, 0), BD),
-        ("Manoel", t(2025, 2, 10, 8, 0), RC), ("Daniel", t(2025, 2, 1, 10, 0), BD), ("Samuel", t(2025, 2, 13, 9, 0), RC),
-    ])
+def test_favorites_keep_ties(model):
+    assert rows(reports.favorite_products(model), "customer_name", "product_name", "order_count") == sorted([
+        ("Beatriz", CAFE, 1), ("Beatriz", PAO, 1), ("Beatriz", TORTA, 1), ("Caio", PAO, 1), ("Caio", TORTA, 1),
+        ("Lívia", CAFE, 2), ("Otávio", BOLO, 2),
+    ], key=str)
 
 
-def test_best_seller_and_favorites(model):
-    assert rows(reports.best_seller(model), "product_name", "order_count") == [(PQ, 4)]
-    assert rows(reports.favorite_products(model), "customer_name", "product_name", "order_count") == sorted([
-        ("Daniel", PF, 2), ("Joel", PQ, 2), ("Manoel", BD, 1), ("Manoel", RC, 1), ("Samuel", PQ, 2), ("Samuel", BA, 2)
-    ])
-
-
-def test_loyalty_points(model):
-    got = [(r.customer_name, r.points) for r in reports.loyalty_points(model).collect()]
-    assert got == [("Samuel", Decimal("470.00")), ("Joel", Decimal("220.00")), ("Daniel", Decimal("160.00")), ("Manoel", Decimal("150.00"))]
-
-
-def test_membership_pairs_as_the_name_join_counts_them(model):
-    t = dt.datetime
-    assert rows(membership.first_purchase_as_member(model), "customer_name", "sold_at", "product_name") == sorted([
-        ("Joel", t(2025, 1, 1, 13, 0), PQ), ("Daniel", t(2025, 2, 11, 10, 0), PF), ("Samuel", t(2025, 2, 19, 13, 45), BA)
-    ])
-    assert rows(membership.last_purchase_before_membership(model), "customer_name", "sold_at", "product_name") == sorted([
-        ("Joel", t(2025, 1, 1, 9, 43), PF), ("Daniel", t(2025, 2, 11, 10, 0), PF), ("Samuel", t(2025, 2, 13, 9, 0), RC)
-    ])
-    assert rows(membership.items_before_membership(model), "customer_name", "item_count") == [("Daniel", 3), ("Joel", 1), ("Samuel", 1)]
-    assert rows(membership.spend_before_membership(model), "customer_name", "total_spent") == [
-        ("Daniel", Decimal("26.00")), ("Joel", Decimal("2.00")), ("Samuel", Decimal("3.00"))
+def test_purchases_next_to_membership_starts(model):
+    columns = ("customer_name", "sold_at", "product_name")
+    assert rows(membership.first_purchase_as_member(model), *columns) == [
+        ("Beatriz", at(2025, 1, 12, 7, 40), PAO), ("Caio", at(2025, 1, 12, 7, 40), TORTA), ("Lívia", at(2025, 2, 10, 9, 30), BOLO)
+    ]
+    assert rows(membership.last_purchase_before_membership(model), *columns) == [
+        ("Beatriz", at(2025, 1, 12, 7, 40), PAO), ("Caio", at(2025, 1, 4, 16, 5), PAO), ("Lívia", at(2025, 2, 9, 9), CAFE)
     ]
-    got = membership.welcome_week_points(model, names=["Samuel", "Daniel"])
-    assert rows(got, "customer_name", "points") == [("Daniel", Decimal("360.00")), ("Samuel", Decimal("490.00"))]
 
 
 def test_membership_by_own_id(model):
-    t = dt.datetime
-    assert rows(membership.first_purchase_as_member_by_id(model), "customer_id", "sold_at") == sorted([
-        (1, t(2025, 1, 1, 13, 0)), (6, t(2025, 2, 17, 10, 0)), (3, t(2025, 2, 19, 13, 45))
-    ])
-    assert rows(membership.items_before_membership_by_id(model), "customer_id", "item_count") == [(1, 1), (3, 1), (6, 2)]
-    assert rows(membership.spend_before_membership_by_id(model), "customer_id", "total_spent") == [
-        (1, Decimal("2.00")), (3, Decimal("3.00")), (6, Decimal("14.00"))
+    assert rows(membership.first_purchase_as_member_by_id(model), "customer_id", "sold_at") == [
+        (1, at(2025, 1, 12, 7, 40)), (4, at(2025, 2, 10, 9, 30))
     ]
-    got = membership.welcome_week_points_calendar(model, names=["Samuel", "Daniel"])
-    assert rows(got, "customer_name", "points") == [("Daniel", Decimal("180.00")), ("Samuel", Decimal("740.00"))]
+    assert rows(membership.items_before_membership_by_id(model), "customer_id", "item_count") == [(1, 1), (4, 1)]
+    assert rows(membership.spend_before_membership_by_id(model), "customer_id", "total_spent") == [(1, 6.0), (4, 6.0)]
+    got = membership.welcome_week_points_calendar(model, names=["Beatriz", "Lívia"])
+    assert rows(got, "customer_name", "points") == [("Beatriz", 290.0), ("Lívia", 290.0)]
+
 
+def test_cohorts(model):
+    got = rows(analytics.cohort_retention(model), "cohort_month", "months_since", "active_customers", "cohort_size")
+    assert got == sorted([(JAN, 0, 3, 3), (JAN, 1, 2, 3), (FEB, 0, 1, 1)], key=str)
 
-def test_kpi_totals(model):
-    r = reports.kpi_totals(model).first()
-    assert r.revenue == Decimal("80.00") and r.sales_volume == 13
-    assert r.member_conversion == pytest.approx(4 / 5)
-    assert reports.order_detail(model).count() == 13
-    assert reports.order_detail(model, customer_ids=[6]).count() == 3
-    assert reports.order_detail(model, date_from="2025-02-01", date_to="2025-02-11").count() == 4
+
+def test_kpi_totals_and_filters(model):
+    total = reports.kpi_totals(model).first()
+    assert (total.revenue, total.sales_volume) == (85, 11) and total.member_conversion == pytest.approx(2 / 5)
+    own = reports.kpi_totals(model, customer_ids=[5]).first()
+    assert (own.revenue, own.sales_volume) == (Decimal("18.50"), 2)
+    last_day = reports.kpi_totals(model, date_from="2025-02-27", date_to="2025-02-28").first()
+    assert (last_day.revenue, last_day.sales_volume) == (19, 3)
+    assert reports.order_detail(model).count() == 11
+    assert reports.order_detail(model, date_from="2025-01-12", date_to="2025-02-09").count() == 2
 
 
 def test_profile_and_snapshot(model):
-    prof = {r.customer_id: r for r in analytics.customer_profile(model).collect()}
-    assert prof[3].sales_count == 5 and prof[3].favorite_product_id == 1 and prof[3].is_member
-    assert prof[2].is_member is False and prof[2].days_since_last == 18
-    status = dict(rows(membership.membership_status_snapshot(model, as_of="2025-02-20 00:00:00"), "customer_id", "status"))
-    assert status == {1: "former", 2: "never", 3: "active", 4: "former", 5: "active", 6: "active"}
-
-
-def test_kpi_totals_with_dashboard_filters(model):
-    r = reports.kpi_totals(model, customer_ids=[6]).first()
-    assert r.revenue == Decimal("16.00") and r.sales_volume == 3
-    r = reports.kpi_totals(model, date_from="2025-02-28", date_to="2025-03-01").first()
-    assert r.revenue == Decimal("10.00") and r.sales_volume == 2
+    profiles = {r.customer_id: r for r in analytics.customer_profile(model).collect()}
+    assert profiles[4].sales_count == 3 and profiles[4].favorite_product_id == 2 and profiles[4].is_member
+    assert profiles[5].is_member is False and profiles[5].days_since_last == 46
+    snapshot = membership.membership_status_snapshot(model, as_of="2025-02-05 00:00:00")
+    assert rows(snapshot, "customer_id", "status") == [(1, "active"), (2, "never"), (3, "former"), (4, "never"), (5, "never"), (6, "never")]
+
+
+def test_sales_to_a_deleted_customer(spark):
+    customers = [c if c[1] != 2 else (2, 2, "Otávio", "true", "2025-02-01T00:00:00Z") for c in sc.CUSTOMERS]
+    got = analytics.sales_to_deleted_customers(Model(curate(sc.raw_tables(spark, customers=customers))))
+    assert rows(got) == [(2, "Otávio", at(2025, 2, 1), 3, 2, at(2025, 2, 27, 11))]

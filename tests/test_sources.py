@@ -38,8 +38,8 @@ def test_menu_csv_round_trip_over_files(spark):
 
 
 RECORDS = [
-    {"id": 1, "nome": "Joel", "deletado": "false", "dt_delete": None},
-    {"id": None, "nome": " tab\t\"quoted\" ", "deletado": "1", "dt_delete": "2024-11-12T10:00:00.000Z"},
+    {"id": 1, "nome": "Beatriz", "deletado": "false", "dt_delete": None},
+    {"id": None, "nome": " tab\t\"quoted\" ", "deletado": "1", "dt_delete": "2023-08-30T17:45:00.000Z"},
     {"id": 3, "nome": "Conceição \\ barra", "deletado": None, "dt_delete": ""},
 ]
 
