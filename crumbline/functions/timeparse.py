@@ -48,9 +48,11 @@ def wallclock_timestamp(col: Column | str) -> Column:
 
     Accepts ``T`` or a space between date and time, with or without a
     ``Z`` or numeric offset; the zone is dropped without conversion, so
-    ``10:00-03:00`` gives ``10:00``.  Unreadable text gives NULL.
+    ``10:00-03:00`` gives ``10:00``.  Unreadable text gives NULL, and so does
+    a year or a month alone.
     """
-    return _col(col).try_cast("timestamp_ntz")
+    c = _col(col)
+    return F.when(c.rlike(r"^\s*\d{4}-\d{1,2}-\d"), c.try_cast("timestamp_ntz"))
 
 
 def micros_ntz(col: Column | str) -> Column:

@@ -46,9 +46,9 @@ def test_sale_time_ignores_session_time_zone(spark):
 
 def test_wallclock_drops_zone_without_conversion(spark):
     assert _one(spark, wallclock_timestamp, "2025-01-01T13:00:00-03:00") == dt.datetime(2025, 1, 1, 13, 0)
-    assert _one(spark, wallclock_timestamp, "2024-11-12T10:00:00.000Z") == dt.datetime(2024, 11, 12, 10, 0)
+    assert _one(spark, wallclock_timestamp, "2024-06-30T18:20:00.000Z") == dt.datetime(2024, 6, 30, 18, 20)
     assert _one(spark, wallclock_timestamp, "2023-09-04 17:22:12") == dt.datetime(2023, 9, 4, 17, 22, 12)
-    for bad in ("sem data", "", "31/13/2024", None):
+    for bad in ("sem data", "", "31/13/2024", "2025", "2025-03", None):
         assert _one(spark, wallclock_timestamp, bad) is None
 
 
