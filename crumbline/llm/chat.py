@@ -2,12 +2,14 @@
 
 A turn is written as ``<|im_start|>ROLE``, a line feed, its text and
 ``<|im_end|>`` with a line feed; a conversation is its turns in order.  Each
-written turn is parsed again and compared with its source.  Where the two
-differ, because the text or role holds signs of the grammar, these signs are
-escaped and the turn is written again.  Reading takes the escapes away:
+written turn is parsed again and compared with its source.  The parser refuses
+control strings, ``<|`` NAME ``|>``, inside a role or text, since a tokenizer
+would read them as control tokens.  Where a turn is refused or differs from its
+source, the signs of the grammar in it are escaped and it is written again.
+Reading takes the escapes away:
 
 * in texts, ``<`` followed by backslashes and ``|`` loses one backslash;
-* in roles, ``\\n`` is a line feed and ``\\\\`` a backslash.
+* in roles, ``\\n`` is a line feed, ``\\\\`` a backslash and ``\\|`` a bar.
 """
 
 from __future__ import annotations
@@ -24,9 +26,11 @@ from pyspark.sql import functions as F
 START, END = "<|im_start|>", "<|im_end|>\n"
 
 _TURN = re.compile(re.escape(START) + r"([^\n]*)\n(.*?)" + re.escape(END), re.DOTALL)
+_CONTROL = re.compile(r"<\|[^\s|<>]+\|>")
 _OPEN = re.compile(r"<(\\*)\|")
 _ESCAPED_OPEN = re.compile(r"<\\(\\*)\|")
-_ROLE_ESCAPES = {"\\\\": "\\", "\\n": "\n"}
+_ROLE_SIGN = re.compile(r"\\|\n|(?<=<)\|")
+_ROLE_ESCAPES = {"\\\\": "\\", "\\n": "\n", "\\|": "|"}
 
 
 class Turn(NamedTuple):
@@ -45,7 +49,9 @@ def parse_turns(formatted: str) -> list[Turn]:
         match = _TURN.match(formatted, at)
         if not match:
             raise ValueError(f"no turn begins at character {at}")
-        role = re.sub(r"\\[\\n]", lambda m: _ROLE_ESCAPES[m.group()], match[1])
+        if _CONTROL.search(match[1]) or _CONTROL.search(match[2]):
+            raise ValueError(f"the turn at character {at} holds a control string")
+        role = re.sub(r"\\[\\n|]", lambda m: _ROLE_ESCAPES[m.group()], match[1])
         turns.append(Turn(role, _ESCAPED_OPEN.sub(r"<\1|", match[2]), *match.span(2)))
         at = match.end()
     return turns
@@ -63,7 +69,7 @@ def format_turn(role: str | None, text: str | None) -> str:
     role, text = role or "", text or ""
     formatted = f"{START}{role}\n{text}{END}"
     if not _reads_back(formatted, role, text):
-        role_line = role.replace("\\", "\\\\").replace("\n", "\\n")
+        role_line = _ROLE_SIGN.sub(lambda m: "\\n" if m.group() == "\n" else f"\\{m.group()}", role)
         formatted = f"{START}{role_line}\n{_OPEN.sub(r'<\\\1|', text)}{END}"
         if not _reads_back(formatted, role, text):
             raise ValueError("a turn doesn't read back after escaping")
