@@ -1,24 +1,29 @@
 """Document scores from a hierarchical Pitman-Yor language model.
 
-Each language is a context with a restaurant of its own, and all of them share
-one parent restaurant over the whole corpus.  A word's occurrences in a
-language are customers; every table they open sends one customer to the
-parent.  The parent draws its dishes from a continuous source, so what it
-keeps for new dishes is the probability of a word never seen.
-
-Seatings are sampled by Gibbs sweeps: each sweep empties the tables of every
-word in turn and seats its customers anew, given the tables of all others.
-Customers only matter by how many tables they open, so the sampler draws the
-waiting time until a word's next table instead of seating each customer.  The
-predictive probabilities of several sweeps are averaged.
-
-Words are counted in blocks of documents.  A document keeps its words as
+Each word of a language is a context: the words that follow it are customers
+of its restaurant.  Every table they open sends one customer to the restaurant
+of the language, whose tables send theirs to one restaurant over the whole
+corpus.  That one draws from a uniform distribution over the known words and
+one outcome for all others, so an unknown word costs more than any known one.
+
+Seatings are sampled by Gibbs sweeps: each sweep seats the customers of every
+word anew, given the tables of all others as the sweep before left them, with
+the numbers of tables counted over the whole corpus.  Customers only matter by
+how many tables they open, so the sampler draws the waiting time until a word's
+next table instead of seating each customer.  A pair of words seen once always
+has one table, so only repeated pairs are sampled.  The predictive
+probabilities of several sweeps are averaged.
+
+Pairs are counted in blocks of documents.  A document keeps its pairs as
 numbers within its block, and each block gets the probabilities of its own
-words back, so neither texts nor the vocabulary ever have to be in one place.
+pairs back, so neither texts nor the vocabulary ever have to be in one place.
+Between blocks a word is a hash of 64 bits; among a billion words, two share
+one with a chance of 3 %.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 
@@ -26,14 +31,26 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crumbline.llm.scratch import written
 
-END = b"\n"  # no word holds white space
+END = b"\n"  # no word holds white space; it also precedes the first word
+
+_BLOCKS = "block long, doc_id long, tokens binary, lang string, word long, prev long, key long, place int, n long"
+_BATCH_ROWS = 100_000
+
 
-_BLOCKS = "block long, lang string, doc_id long, training boolean, tokens binary, word binary, place int, n long"
+def _hash(value: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(value, digest_size=8).digest(), "little")
+
+
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    """Each unsigned 64-bit number's bits well mixed, no two alike (the last step of SplitMix64)."""
+    numbers = (numbers ^ (numbers >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    numbers = (numbers ^ (numbers >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return numbers ^ (numbers >> np.uint64(31))
 
 
 class _Block:
@@ -41,41 +58,54 @@ class _Block:
 
     def __init__(self) -> None:
         self.places: dict[bytes, int] = {}
-        self.documents: list[tuple[int, bool, bytes]] = []
-        self.counted: list[np.ndarray] = []
+        self.documents: list[tuple[int, bool]] = []
+        self.tokens: list[np.ndarray] = []
         self.n_tokens = 0
 
     def add(self, doc_id: int, training: bool, text: str | None) -> None:
         places = self.places
         words = (text or "").encode().lower().split()
         words.append(END)
-        tokens = np.array([places.setdefault(word, len(places)) for word in words], "<u4")
-        self.documents.append((doc_id, training, tokens.tobytes()))
-        self.n_tokens += len(tokens)
-        if training:
-            self.counted.append(tokens)
+        self.tokens.append(np.array([places.setdefault(word, len(places)) for word in words], np.int64))
+        self.documents.append((doc_id, training))
+        self.n_tokens += len(words)
 
-    def rows(self, number: int, lang: str | None) -> Iterator[pa.RecordBatch]:
+    def rows(self, number: int, lang: str) -> Iterator[pa.RecordBatch]:
+        """The documents, then the distinct words, then the distinct pairs, both with their counts in training."""
         schema = pa.schema([
-            ("block", pa.int64()), ("lang", pa.string()), ("doc_id", pa.int64()), ("training", pa.bool_()),
-            ("tokens", pa.binary()), ("word", pa.binary()), ("place", pa.int32()), ("n", pa.int64()),
+            ("block", pa.int64()), ("doc_id", pa.int64()), ("tokens", pa.binary()), ("lang", pa.string()), ("word", pa.int64()),
+            ("prev", pa.int64()), ("key", pa.int64()), ("place", pa.int32()), ("n", pa.int64()),
         ])
-        counts = np.bincount(np.concatenate(self.counted), minlength=len(self.places)) if self.counted else np.zeros(len(self.places), int)
-        for n, own in (
-            (len(self.documents), dict(zip(("doc_id", "training", "tokens"), zip(*self.documents)))),
-            (len(self.places), {"word": list(self.places), "place": np.arange(len(self.places)), "n": counts}),
+        doc_ids, training = zip(*self.documents)
+        lengths = [len(tokens) for tokens in self.tokens]
+        words, counted = np.concatenate(self.tokens), np.repeat(training, lengths)
+        # Every document ends with END, so the token before a document's first is END too.
+        pairs, numbers = np.unique(np.roll(words, 1) << 32 | words, return_inverse=True)
+        hashes = np.fromiter(map(_hash, self.places), np.uint64, len(self.places))
+        keys = _mixed(hashes + np.uint64(_hash(lang.encode()))).view(np.int64)
+        texts = [part.tobytes() for part in np.split(numbers.astype("<u4"), np.cumsum(lengths)[:-1])]
+        for own in (
+            {"doc_id": doc_ids, "tokens": texts},
+            {"lang": [lang] * len(keys), "word": hashes.view(np.int64), "key": keys, "n": np.bincount(words[counted], minlength=len(keys))},
+            {
+                "prev": keys[pairs >> 32], "key": keys[pairs & 0xFFFFFFFF], "place": np.arange(len(pairs)),
+                "n": np.bincount(numbers[counted], minlength=len(pairs)),
+            },
         ):
-            shared = {"block": [number] * n, "lang": [lang] * n}
-            columns = [pa.array((shared | own).get(f.name, [None] * n), f.type) for f in schema]
-            yield pa.RecordBatch.from_arrays(columns, schema=schema)
+            n = len(next(iter(own.values())))
+            own["block"] = np.full(n, number)
+            columns = [pa.array(own[f.name], f.type) if f.name in own else pa.nulls(n, f.type) for f in schema]
+            batch = pa.RecordBatch.from_arrays(columns, schema=schema)
+            for start in range(0, n, _BATCH_ROWS):
+                yield batch.slice(start, _BATCH_ROWS)
 
 
 def count_in_blocks(documents: DataFrame, training: Column, block_tokens: int = 2_000_000) -> DataFrame:
-    """Rows for documents (``word`` is null) and for each block's distinct words with their counts in training documents."""
+    """Rows for documents (with ``tokens``), each block's distinct words (with ``word``) and its distinct pairs (with ``prev``)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 24
-        open_blocks: dict[str | None, _Block] = {}
+        open_blocks: dict[str, _Block] = {}
         for batch in batches:
             for doc_id, text, lang, trains in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 block = open_blocks.setdefault(lang, _Block())
@@ -94,20 +124,28 @@ def count_in_blocks(documents: DataFrame, training: Column, block_tokens: int =
     return chosen.mapInArrow(count, _BLOCKS)
 
 
-def tables_opened(customers: np.ndarray, mass: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+def tables_opened(customers: np.ndarray, mass: np.ndarray, discount: float, keys: np.ndarray) -> np.ndarray:
     """How many tables each word's ``customers`` open, when ``mass`` is its weight for a new table.
 
     With ``n`` customers at ``t`` tables, the next one opens a table with
-    probability ``mass / (n - discount * t + mass)``.
+    probability ``mass / (n - discount * t + mass)``.  Random numbers follow
+    from ``keys`` (unsigned, 64 bits), so a row draws the same ones wherever
+    it is computed.
     """
     seated, tables = (customers > 0).astype(float), (customers > 0).astype(np.int64)
-    active = np.flatnonzero(customers > 1)
+    active = np.flatnonzero((customers > 1) & (mass > 0))
+    state = _mixed(keys)
+
+    def draw() -> np.ndarray:
+        state[active] += np.uint64(0x9E3779B97F4A7C15)
+        return ((_mixed(state[active]) >> np.uint64(11)).astype(float) + 0.5) / 2**53
+
     while len(active):
         weight, room = mass[active], seated[active] - discount * tables[active]
-        now = random.random(len(active)) < weight / (room + weight)
+        now = draw() < weight / (room + weight)
         middle = room + 0.5 + weight / 2
         with np.errstate(over="ignore", divide="ignore"):
-            wait = middle * (random.random(len(active)) ** (-1 / weight) - 1)
+            wait = middle * (draw() ** (-1 / weight) - 1)
         seated[active] += np.where(now, 1, 2 + np.floor(wait))
         opened = seated[active] <= customers[active]
         active = active[opened]
@@ -116,35 +154,71 @@ def tables_opened(customers: np.ndarray, mass: np.ndarray, discount: float, rand
     return tables
 
 
-def sample_probabilities(words: pd.DataFrame, discount: float, strength: float, sweeps: int, burn_in: int, seed: int) -> np.ndarray:
-    """The log10 probability of each row's word in its language, averaged over the sweeps after ``burn_in``.
+def _seated(customers: Column, mass: Column, key: Column, discount: float, seed: int) -> Column:
+    @F.pandas_udf("long")
+    def seat(customers: pd.Series, mass: pd.Series, key: pd.Series) -> pd.Series:
+        keys = key.to_numpy(np.int64).view(np.uint64) ^ np.uint64(seed)
+        return pd.Series(tables_opened(customers.to_numpy(np.int64), mass.to_numpy(float), discount, keys))
 
-    ``words`` has ``word``, ``c`` (its customers in the language), the
-    language's customers ``lang_n`` and distinct words ``lang_v``, and the
-    number of distinct words ``v`` of the corpus.  It is a random part of the
-    vocabulary with all rows of each word; tables of the rest are estimated
-    from it.
+    return seat(customers.cast("long"), mass.cast("double"), key)
+
+
+def _by_word(pairs: DataFrame, tables: Column, after: str, before: str) -> DataFrame:
+    """The sum of ``tables`` over the pairs that each word begins (``after``) and ends (``before``)."""
+    none = F.lit(0).cast("long")
+    ends = F.array(
+        F.struct(F.col("prev").alias("key"), tables.alias(after), none.alias(before)),
+        F.struct(F.col("key").alias("key"), none.alias(after), tables.alias(before)),
+    )
+    return pairs.select(F.inline(ends)).groupBy("key").agg(F.sum(after).alias(after), F.sum(before).alias(before))
+
+
+def price_pairs(pairs: DataFrame, words: DataFrame, discount: float, strength: float, sweeps: int, burn_in: int, seed: int) -> DataFrame:
+    """``log_p`` of each pair's second word after its first, averaged over the sweeps after ``burn_in``, and that word's ``total``.
+
+    ``pairs`` has ``prev``, ``key`` and the count ``c``; ``words`` has ``key``,
+    ``lang``, ``word``, the count ``n`` in the language and ``total`` in the corpus.
     """
-    random = np.random.default_rng(seed)
-    customers, lang_n = words["c"].to_numpy(np.int64), words["lang_n"].to_numpy(float)
-    lang, _ = pd.factorize(words["lang"])
-    dish, _ = pd.factorize(words["word"])
-    lang_v, v = words["lang_v"].to_numpy(float), float(words["v"].iat[0])
-    known = np.bincount(lang, customers > 0)
-    tables, total = (customers > 0).astype(np.int64), np.zeros(len(words))
+    outcomes = words.where("total > 0").agg(F.count_distinct("word")).first()[0] + 1
+    once = _by_word(pairs.where("c = 1"), F.col("c"), "once_after", "once_before")
+    words = words.join(once, "key", "left").na.fill(0, ["once_after", "once_before"])
+    words = words.withColumns({"mass": F.lit(0.0), "rooms": F.array().cast("array<double>"), "shares": F.array().cast("array<double>")})
+    repeated = pairs.where("c > 1").select("prev", "key", "c", F.lit(1).cast("long").alias("t"), F.lit(0).cast("long").alias("t_sum"))
+    corpus_mass, fixed = 0.0, ["key", "lang", "word", "n", "total", "once_after", "once_before", "rooms", "shares"]
     for sweep in range(sweeps):
-        mean_tables = np.bincount(lang, tables) / np.maximum(known, 1)
-        lang_tables = lang_v * np.maximum(mean_tables, 1.0)[lang]
-        parent_n = np.bincount(dish, tables)[dish].astype(float)
-        first = np.unique(lang, return_index=True)[1]
-        parent_total = max(v, lang_tables[first].sum())
-        unseen = (strength + discount * v) / (strength + parent_total)
-        parent = np.where(parent_n > 0, (parent_n - discount) / (strength + parent_total), unseen)
+        draws = seed + 2 * sweep
+        seats = words.join(_by_word(repeated, F.col("t"), "after", "before"), "key", "left").na.fill(0, ["after", "before"])
+        seats = seats.select(*fixed, "mass", (F.col("once_after") + F.col("after")).alias("opened"), (F.col("once_before") + F.col("before")).alias("guests"))
+        seats = seats.withColumn("tables", _seated(F.col("guests"), F.col("mass"), F.col("key"), discount, draws))
+        seats = seats.withColumn("corpus_guests", F.sum("tables").over(Window.partitionBy("word")))
+        seats = seats.withColumn("corpus_tables", _seated(F.col("corpus_guests"), F.lit(corpus_mass), F.col("word"), discount, draws))
+        seats = written(seats.drop("mass"), "words")
+
+        # A word's corpus tables are shared out over its languages, so that each counts once.
+        shared = F.when(F.col("tables") > 0, F.col("corpus_tables") * F.col("tables") / F.col("corpus_guests")).otherwise(0.0)
+        languages = written(seats.groupBy("lang").agg(F.sum("guests").alias("lang_guests"), F.sum("tables").alias("lang_tables"), F.sum(shared).alias("shared")), "languages")
+        corpus = languages.agg(F.coalesce(F.sum("lang_tables"), F.lit(0)), F.coalesce(F.sum("shared"), F.lit(0.0))).first()
+        corpus_mass = (strength + discount * round(corpus[1])) / outcomes
+        in_corpus = (F.col("corpus_guests") - discount * F.col("corpus_tables") + corpus_mass) / (strength + corpus[0])
+        words = seats.join(F.broadcast(languages), "lang").withColumn("mass", (strength + discount * F.col("lang_tables")) * in_corpus)
+        words = words.withColumn("room", strength + discount * F.col("opened"))
+        words = words.withColumn("share", (F.col("guests") - discount * F.col("tables") + F.col("mass")) / (strength + F.col("lang_guests")))
         if sweep >= burn_in:
-            new = (strength + discount * lang_tables) * parent
-            total += (np.maximum(customers - discount * tables, 0) + new) / (strength + lang_n)
-        tables = tables_opened(customers, (strength + discount * lang_tables) * parent, discount, random)
-    return np.log10(total / (sweeps - burn_in))
+            words = words.withColumns({"rooms": F.array_append("rooms", F.col("room")), "shares": F.array_append("shares", F.col("share"))})
+            repeated = repeated.withColumn("t_sum", F.col("t_sum") + F.col("t"))
+        if sweep < sweeps - 1:
+            joined = repeated.join(words.select(F.col("key").alias("prev"), "room"), "prev").join(words.select("key", "share"), "key")
+            t = _seated(F.col("c"), F.col("room") * F.col("share"), F.xxhash64("prev", "key"), discount, draws + 1)
+            repeated = written(joined.select("prev", "key", "c", t.alias("t"), "t_sum"), "repeated")
+        words = words.select(*fixed, "mass")
+
+    kept = sweeps - burn_in
+    priced = pairs.join(repeated.select("prev", "key", "t_sum"), ["prev", "key"], "left")
+    priced = priced.join(words.select(F.col("key").alias("prev"), "rooms", F.col("n").alias("prev_n")), "prev")
+    priced = priced.join(words.select("key", "shares", "total"), "key")
+    new = F.aggregate(F.zip_with("rooms", "shares", lambda room, share: room * share), F.lit(0.0), lambda a, b: a + b) / kept
+    tables = F.coalesce(F.col("t_sum") / kept, F.col("c"))
+    return priced.select("prev", "key", F.log10((F.col("c") - discount * tables + new) / (strength + F.col("prev_n"))).alias("log_p"), "total")
 
 
 def score_documents(
@@ -161,27 +235,15 @@ def score_documents(
     a ``doc_id`` are scored each; other columns are left out.
     """
     blocks = written(count_in_blocks(documents, training), "blocks")
-    words = blocks.where("word IS NOT NULL").select("block", "lang", "word", "place", "n")
-    by_lang = words.groupBy("word", "lang").agg(F.sum("n").alias("c"))
-    counts = written(by_lang, "counts")
-    languages = counts.groupBy("lang").agg(F.sum("c").alias("lang_n"), F.count_if(F.col("c") > 0).alias("lang_v"))
-    corpus = counts.groupBy("word").agg(F.sum("c").alias("c")).agg(
-        F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count_if(F.col("c") > 0).alias("v"), F.count(F.lit(1)).alias("all")
-    ).first()
-    n_parts = corpus["all"] // 100_000 + 1
-
-    def sample(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["word", "lang"], ignore_index=True)
-        group["log_p"] = sample_probabilities(group, discount, strength, sweeps, burn_in, seed)
-        group["total"] = group.groupby("word")["c"].transform("sum")
-        return group[["word", "lang", "log_p", "total"]]
-
-    part = F.pmod(F.xxhash64("word"), F.lit(n_parts)).alias("part")
-    priced = counts.join(languages, "lang").select(part, "word", "lang", "c", "lang_n", "lang_v", F.lit(corpus["v"]).alias("v"))
-    priced = priced.groupBy("part").applyInPandas(sample, "word binary, lang string, log_p double, total long")
-    returned = words.join(priced, ["word", "lang"]).select("block", "place", F.col("log_p").cast("float").alias("log_p"), "total")
+    in_blocks = blocks.where("prev IS NOT NULL").select("block", "prev", "key", "place", "n")
+    pairs = written(in_blocks.groupBy("prev", "key").agg(F.sum("n").alias("c")), "pairs")
+    words = blocks.where("word IS NOT NULL").groupBy("key", "lang", "word").agg(F.sum("n").alias("n"))
+    words = written(words.withColumn("total", F.sum("n").over(Window.partitionBy("word"))), "vocabulary")
+    corpus = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count_distinct(F.when(F.col("total") > 0, F.col("word"))).alias("v")).first()
+    priced = price_pairs(pairs, words, discount, strength, sweeps, burn_in, seed)
+    returned = in_blocks.join(priced, ["prev", "key"]).select("block", "place", F.col("log_p").cast("float").alias("log_p"), "total")
     all_counted, base_room = corpus["n"], math.log10(corpus["n"] + corpus["v"] + 1)
-    held = blocks.where("word IS NULL").select(F.col("block").alias("of_block"), "doc_id", "tokens")
+    held = blocks.where("tokens IS NOT NULL").select(F.col("block").alias("of_block"), "doc_id", "tokens")
 
     def add_up(texts: pd.DataFrame, prices: pd.DataFrame) -> pd.DataFrame:
         prices = prices.sort_values("place")

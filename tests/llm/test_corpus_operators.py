@@ -178,6 +178,32 @@ def test_language_model_base_scores_and_unseen_words(spark):
         assert -10 * len(own) < got[doc_id]["score"] < 0
 
 
+def test_language_model_prefers_prose_to_shuffled_and_invented_words(spark):
+    # Made up: sentences, one of them held out as it is, shuffled, with rare words and with invented words.
+    texts = [(i, f"the cat sat on the mat and saw rare{i} there", "en" if i % 2 else "fr") for i in range(80)]
+    held_out = ["the cat sat on the mat", "mat the on the cat sat", "the cat sat on rare1 rare3", "the cat sat on qzx1 qzx2"]
+    frame = spark.createDataFrame(texts + [(100 + i, text, "en") for i, text in enumerate(held_out)], "doc_id long, text string, lang string")
+    got = {r["doc_id"]: r["score"] for r in language_model.score_documents(frame, F.col("doc_id") < 100).collect()}
+    assert got[100] > got[101] + 1
+    assert got[100] > got[102] > got[103]
+
+
+def test_language_model_probabilities_sum_to_one(spark):
+    # Every known word and one unknown word after each context, in a language with repeated pairs.
+    vocabulary = ["a", "b", "c", "d", "e"]
+    texts = [(i, " ".join(vocabulary[(i * k) % 5] for k in range(1, 9)), "en") for i in range(40)]
+    asked = [(100 + i, f"a {word}", "en") for i, word in enumerate([*vocabulary, "unknown"])] + [(200, "a", "en"), (201, "", "en")]
+    frame = spark.createDataFrame(texts + asked, "doc_id long, text string, lang string")
+    blocks = language_model.written(language_model.count_in_blocks(frame, F.col("doc_id") < 100), "blocks")
+    words = blocks.where("word IS NOT NULL").select("key", "lang", "word", "n", F.col("n").alias("total")).groupBy("key", "lang", "word").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    pairs = blocks.where("prev IS NOT NULL").groupBy("prev", "key").agg(F.sum("n").alias("c"))
+    keys = words.select("key")
+    every = keys.withColumnRenamed("key", "prev").crossJoin(keys).join(pairs, ["prev", "key"], "left").na.fill(0, ["c"])
+    priced = language_model.price_pairs(every, words, 0.7, 10.0, 4, 1, 11)
+    for r in priced.groupBy("prev").agg(F.sum(F.pow(F.lit(10.0), "log_p")).alias("p")).collect():
+        assert r["p"] == pytest.approx(1)
+
+
 def test_empty_tables(spark, tokenizer_json, tmp_path):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     folder = f"file://{tmp_path}/none"
