@@ -8,6 +8,7 @@ cluster's shared folder and read again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crumbline.llm import near_duplicates, packing, quality, tokens, toxicity
 from crumbline.llm.scratch import written
@@ -26,9 +27,17 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies; a repeated row stays as often as it is there."""
-    kept = near_duplicates.group_near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group of near copies, and one row of rows that are the same in all columns.
+
+    Documents without an id can't be named in a group, so they all stay but for such rows.
+    """
+    groups = near_duplicates.group_near_duplicates(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
+    left = docs.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    # Only rows whose id is missing or repeated can be the same, so only their texts are compared.
+    repeated = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 AND doc_id IS NOT NULL").select("doc_id")
+    alone = left.where("doc_id IS NOT NULL").join(repeated, "doc_id", "left_anti")
+    copies = left.join(repeated, "doc_id", "left_semi").union(left.where("doc_id IS NULL").select("doc_id", *[c for c in docs.columns if c != "doc_id"]))
+    return alone.unionByName(copies.dropDuplicates()).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

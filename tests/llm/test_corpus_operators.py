@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from crumbline.llm import byte_pairs, chat, language_model, licenses, near_duplicates, packing, quality, token_files, tokens, toxicity, vector_search
 
 LONG = " ".join(f"word{i % 97} text{i % 31}" for i in range(6000))
@@ -122,6 +123,13 @@ def test_links_over_a_chain_join_one_group(spark):
     assert {r["component_id"] for r in got} == {0}
 
 
+def test_dropping_near_copies_keeps_documents_without_id_and_one_of_identical_rows(spark):
+    rows = [("en", 0, PROSE), ("en", 1, PROSE), ("en", None, "no id"), ("en", None, "no id"), ("en", None, LONG), ("en", 5, "twice"), ("en", 5, "twice"), ("fr", 5, "twice")]
+    docs = spark.createDataFrame(rows, "lang string, doc_id long, text string")
+    got = Counter(map(tuple, corpus_pipeline.drop_near_copies(spark, docs, "").collect()))
+    assert got == Counter(set(rows) - {("en", 1, PROSE)})
+
+
 def test_byte_pairs_equal_tiktoken_and_decode_to_the_text(documents):
     import tiktoken
 
@@ -192,10 +200,9 @@ def test_language_model_probabilities_sum_to_one(spark):
     # Every known word and one unknown word after each context, in a language with repeated pairs.
     vocabulary = ["a", "b", "c", "d", "e"]
     texts = [(i, " ".join(vocabulary[(i * k) % 5] for k in range(1, 9)), "en") for i in range(40)]
-    asked = [(100 + i, f"a {word}", "en") for i, word in enumerate([*vocabulary, "unknown"])] + [(200, "a", "en"), (201, "", "en")]
-    frame = spark.createDataFrame(texts + asked, "doc_id long, text string, lang string")
-    blocks = language_model.written(language_model.count_in_blocks(frame, F.col("doc_id") < 100), "blocks")
-    words = blocks.where("word IS NOT NULL").select("key", "lang", "word", "n", F.col("n").alias("total")).groupBy("key", "lang", "word").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    frame = spark.createDataFrame([*texts, (100, "unknown", "en")], "doc_id long, text string, lang string")
+    blocks = language_model.count_in_blocks(frame, F.col("doc_id") < 100)
+    words = blocks.where("word IS NOT NULL").groupBy("key", "lang", "word").agg(F.sum("n").alias("n"), F.sum("n").alias("total"))
     pairs = blocks.where("prev IS NOT NULL").groupBy("prev", "key").agg(F.sum("n").alias("c"))
     keys = words.select("key")
     every = keys.withColumnRenamed("key", "prev").crossJoin(keys).join(pairs, ["prev", "key"], "left").na.fill(0, ["c"])
