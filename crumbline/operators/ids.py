@@ -22,11 +22,13 @@ def assign_dense_ids(
     start: Column | int = 1,
     num_partitions: int | None = None,
     cache_input: bool = True,
+    range_by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order_by`` order, with no gaps.
 
     ``order_by`` must be unique per row; the ids then depend only on the
-    data, never on how it is partitioned.
+    data, never on how it is partitioned.  ``range_by``, the first columns of
+    ``order_by``, keeps long values of the others out of the sampled bounds.
 
     Plan: range-partition on the ordering key (the sampled bounds split a
     hot key prefix across tasks), sort within partitions and write the
@@ -47,7 +49,7 @@ def assign_dense_ids(
     # later reads parallelise over.  Letting adaptive execution merge small
     # ranges would leave a small table in one unsplittable file.
     n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
-    cached.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by).write.parquet(folder)
+    cached.repartitionByRange(n, *(range_by or order_by)).sortWithinPartitions(*order_by).write.parquet(folder)
     if cache_input:
         cached.unpersist()
 
