@@ -82,7 +82,8 @@ class _Block:
         # Every document ends with END, so the token before a document's first is END too.
         pairs, numbers = np.unique(np.roll(words, 1) << 32 | words, return_inverse=True)
         hashes = np.fromiter(map(_hash, self.places), np.uint64, len(self.places))
-        keys = _mixed(hashes + np.uint64(_hash(lang.encode()))).view(np.int64)
+        # Mixed before the language is added, so that "de" in an English text isn't "en" in a German one.
+        keys = _mixed(_mixed(hashes) + np.uint64(_hash(lang.encode()))).view(np.int64)
         texts = [part.tobytes() for part in np.split(numbers.astype("<u4"), np.cumsum(lengths)[:-1])]
         for own in (
             {"doc_id": doc_ids, "tokens": texts},
@@ -247,6 +248,8 @@ def score_documents(
 
     def add_up(texts: pd.DataFrame, prices: pd.DataFrame) -> pd.DataFrame:
         prices = prices.sort_values("place")
+        if not np.array_equal(prices["place"], np.arange(len(prices))):
+            raise ValueError("a block got prices of other pairs than its own")
         log_p, total = prices["log_p"].to_numpy(float), prices["total"].to_numpy()
         base = np.log10(total + 1.0) - base_room
         rows = []

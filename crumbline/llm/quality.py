@@ -151,8 +151,13 @@ def measure_quality(documents: DataFrame, references: dict[str, tuple[list[float
     below the length guards or without references; ``base_failed`` for texts
     that are too short or repeat too much; and ``kept``.  A null text counts
     as an empty one, repeated rows are judged alike, and every other column
-    stays as it is, whatever its name.
+    stays as it is, whatever its name; only an earlier ``_quality`` is replaced.
+
+    Write the result before filtering on it: Spark moves a filter below the
+    projections it reads and then computes their expressions again and again.
     """
+    row = F.struct(*[documents[name] for name in documents.columns if name != "_quality"]).alias("_row")
+    documents = documents.select(row, "text")
     text, words, found = F.col("_text"), F.col("_words"), F.col("_common")
     n_words = F.size(words).cast("long")
     lines = F.filter(F.split(text, "\n"), lambda line: F.regexp_like(line, F.lit(r"[^\x20\x09-\x0D]")))
@@ -169,7 +174,7 @@ def measure_quality(documents: DataFrame, references: dict[str, tuple[list[float
         .withColumn("_classes", shares(F.col("_classes"), F.char_length(text)))
         .withColumn("_lines", lines)
         .select(
-            *[documents[name] for name in documents.columns],
+            "_row",
             n_words.alias("_n_words"),
             F.char_length(F.array_join(words, "")).cast("long").alias("_word_chars"),
             _matches(text, r"[#*$%&|<>]").cast("long").alias("_n_symbols"),
@@ -185,4 +190,4 @@ def measure_quality(documents: DataFrame, references: dict[str, tuple[list[float
     )
     counted = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "class_distance", "common_distance")
     quality = F.struct(*[F.col(f"_{name}").alias(name) for name in counted], failed.alias("base_failed"), (~failed & ~far).alias("kept"))
-    return measured.select(*[documents[name] for name in documents.columns], quality.alias("_quality"))
+    return measured.select("_row.*", quality.alias("_quality"))

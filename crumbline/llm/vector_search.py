@@ -16,7 +16,7 @@ searched for blocks of queries, and the best scores of all trees are merged.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -118,14 +118,14 @@ class Tree:
         return best
 
 
-def whole_vectors(table: DataFrame, scale: int = 256) -> DataFrame:
-    """``vec_id`` and ``vector``: each component times ``scale``, rounded down.
+def whole_vectors(table: DataFrame, scale: int = 256, others: Sequence[str] = ()) -> DataFrame:
+    """``vec_id``, the ``others`` and ``vector``: each component times ``scale``, rounded down.
 
     Null vectors and those that hold null or non-finite components are left out.
     """
     usable = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
     parts = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long"))
-    return table.where(F.forall("embedding", usable)).select(F.col("vec_id").cast("long"), parts.alias("vector"))
+    return table.where(F.forall("embedding", usable)).select(F.col("vec_id").cast("long"), *others, parts.alias("vector"))
 
 
 def build_index(vectors: DataFrame, n_trees: int) -> DataFrame:
