@@ -22,7 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass the quality rules."""
-    judged = quality.measure_quality(docs, quality.language_references(docs))
+    judged = written(quality.measure_quality(docs, quality.language_references(docs)), "judged")
     return judged.where("_quality.kept").drop("_quality")
 
 
