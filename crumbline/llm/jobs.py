@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crumbline.llm import byte_pairs, language_model, licenses, near_duplicates, packing, quality, token_files, tokens, toxicity, vector_search
+from crumbline.llm import byte_pairs, language_model, licenses, near_duplicates, packing, quality, secret_scan, token_files, tokens, toxicity, vector_search
 from crumbline.session import scratch_path
 
 
@@ -84,3 +84,8 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = _fold(7) == 2
     scored = language_model.score_documents(_table(spark, base_dir, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def secret_places(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document holds passwords, tokens and keys."""
+    return secret_scan.summarise_secrets(secret_scan.scan_secrets(_table(spark, base_dir, "documents")))
