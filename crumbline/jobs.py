@@ -9,11 +9,14 @@ team would publish the curated tables once and report from them.
 from __future__ import annotations
 
 import threading
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crumbline.plans import admission, analytics, audits, loading, membership, reports
+from crumbline.plans import (
+    admission, analytics, audits, dashboard, forecasting, identities, loading, membership, reconciliation, reports,
+)
 from crumbline.plans.curation import curate
 from crumbline.plans.model import Model
 from crumbline.session import scratch_path
@@ -21,6 +24,7 @@ from crumbline.sources import html_tables
 from crumbline.tables import RawTables, read_raw
 
 _models: dict[tuple[str, str], Model] = {}
+_published: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
 
 
@@ -262,6 +266,18 @@ def sales_to_deleted_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.sales_to_deleted_customers(model_for(spark, base_dir))
 
 
+def dashboard_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue, sales and distinct customers by month, product and buyer's membership, with every total."""
+    m = model_for(spark, base_dir)
+    return dashboard.dashboard_cube(m.sales, m.curated.products, m.memberships)
+
+
+def forecast_product_demand(spark: SparkSession, base_dir: str, cutoff: date | None = None) -> DataFrame:
+    """Expected and actual sales of each product on the 28 days after ``cutoff``, by default the last 28 with sales."""
+    m = model_for(spark, base_dir)
+    return forecasting.forecast_demand(m.sales, m.curated.products, cutoff)
+
+
 # --- checks, quarantine and publishing ----------------------------------------
 
 def enforce_load_checks(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -306,6 +322,17 @@ def load_with_quarantine(spark: SparkSession, base_dir: str, target: str | None
     return loading.load_with_quarantine(spark, model_for(spark, base_dir).curated, target)
 
 
+def load_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every source row of the load as published, dropped as a repeat, or rejected; sales by page."""
+    return reconciliation.load_reconciliation(RawTables.load(spark, base_dir), model_for(spark, base_dir).curated)
+
+
+def unify_customer_identities(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Publish memberships and sales under surviving customer ids, and count them for each customer id."""
+    target, sale_rows = target or scratch_path(spark, "unified"), read_raw(spark, base_dir, "sale_rows")
+    return identities.publish_unified(spark, model_for(spark, base_dir).curated, sale_rows, target)
+
+
 # --- audits ---------------------------------------------------------------------
 
 def duplicate_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -356,13 +383,33 @@ def admit_arriving_sales(spark: SparkSession, base_dir: str, target: str | None
     return spark.read.parquet(f"{run_dir}/admitted").unionByName(spark.read.parquet(f"{run_dir}/rejected"))
 
 
+def published_folder(spark: SparkSession, base_dir: str) -> str:
+    """Where this session publishes the tables of ``base_dir`` that later jobs append to."""
+    key = (spark.sparkContext.applicationId, base_dir.rstrip("/"))
+    with _lock:
+        return _published.setdefault(key, scratch_path(spark, "published"))
+
+
 def append_sales_with_ids(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Admit, check and number arriving sales after the curated ones, then append them."""
+    """Append arriving sales that are admitted and pass all rules to the published sales; returns all that were appended.
+
+    The curated tables are published to ``target`` first if nothing is there.
+    """
     m = model_for(spark, base_dir)
+    target = target or published_folder(spark, base_dir)
+    if loading.latest_run(spark, target) is None:
+        loading.load_with_quarantine(spark, m.curated, target)
     rows = html_tables.extract_sale_pages(read_raw(spark, base_dir, "sale_pages"))
-    last = m.sales.agg(F.max("sale_id").alias("x")).first()["x"] or 0
-    target = target or scratch_path(spark, "published")
-    return admission.append_new_pages(rows, m.customers, m.curated.overrides, m.curated.products, target, last)
+    last = loading.read_published(spark, target, "sales").agg(F.max("sale_id")).first()[0] or 0
+    admission.append_new_pages(rows, m.customers, m.curated.overrides, m.curated.products, target, last)
+    return loading.read_appended_sales(spark, target)
+
+
+def insert_pages_all_or_none(spark: SparkSession, base_dir: str, target: str | None = None, strict: bool = False) -> DataFrame:
+    """Insert each arriving page whole, or not at all where one of its customers is unknown or deleted."""
+    rows = html_tables.extract_sale_pages(read_raw(spark, base_dir, "sale_pages"))
+    target = target or scratch_path(spark, "inserted")
+    return admission.insert_pages(rows, model_for(spark, base_dir).customers, target, strict)
 
 
 def late_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def seasonal_factors(daily: DataFrame, cutoff: dt.date, level_days: int = LEVEL_
     """
     last = F.lit(cutoff)
     known = daily.where((F.col("sale_date") <= last) & (F.col("sale_date") > F.date_sub(last, trend_days)))
-    opened = F.greatest(daily.select(F.min("sale_date")).scalar(), F.date_sub(last, trend_days - 1))
+    opened = F.least(F.greatest(daily.select(F.min("sale_date")).scalar(), F.date_sub(last, trend_days - 1)), last)
     dates = daily.sparkSession.range(1).select(F.explode(F.sequence(opened, F.date_add(last, horizon))).alias("sale_date"))
     totals = dates.join(known.groupBy("sale_date").agg(F.sum("items").alias("items")), "sale_date", "left").select(
         "sale_date", F.weekday("sale_date").alias("weekday"), F.datediff("sale_date", last).alias("day"),
@@ -47,7 +47,8 @@ def seasonal_factors(daily: DataFrame, cutoff: dt.date, level_days: int = LEVEL_
     at = lambda day: mean + slope * (day - middle)
     level_day = F.greatest(F.lit(-(level_days - 1) / 2), F.min("day").over(everything) / 2)
     factors = totals.withColumns({
-        "share": F.avg("items").over(same_day) / mean, "growth": at(F.col("day")) / F.greatest(at(level_day), mean / 4),
+        "share": F.try_divide(F.avg("items").over(same_day), mean),
+        "growth": F.try_divide(at(F.col("day")), F.greatest(at(level_day), mean / 4)),
     })
     # A line through few or falling days may leave any sensible range.
     growth = F.least(F.greatest("growth", F.lit(0.5)), F.lit(2.0))

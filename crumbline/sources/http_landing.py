@@ -40,11 +40,9 @@ def fetch_payloads(urls: DataFrame, url_col: str = "url", keys: Sequence[str] =
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for rec in batch.to_dict("records"):
+            for rec in batch.to_dict("records"):  # one body at a time, since each may be large
                 status, body = fetch_body(rec[url_col])
-                out.append({**{k: rec[k] for k in keys}, "url": rec[url_col], "status": status, "body": body})
-            yield pd.DataFrame(out, columns=cols)
+                yield pd.DataFrame([{**{k: rec[k] for k in keys}, "url": rec[url_col], "status": status, "body": body}], columns=cols)
 
     return urls.select(*keys, url_col).repartition(n, url_col).mapInPandas(fetch, out_schema)
 

@@ -61,7 +61,7 @@ def test_json_document_that_is_not_an_array_fails(spark):
         read_json_arrays(spark, folder).collect()
 
 
-@pytest.mark.parametrize("text", ['[{"id": 1}] [{"id": 2}]', '[{"id": 1}], [{"id": 2}]', '[{"id": 1}] junk', ""])
+@pytest.mark.parametrize("text", ['[{"id": 1}] [{"id": 2}]', '[{"id": 1}], [{"id": 2}]', '[{"id": 1}] junk', '[{"id": 1}]] junk', '[{"id": 1}]} junk', '[{"id": 1}], "x": []', "null", ""])
 def test_json_document_with_more_or_less_than_one_array_fails(spark, tmp_path, text):
     (tmp_path / "doc.json").write_text(text)
     with pytest.raises(Exception):
