@@ -24,3 +24,20 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> D
     packed = F.min(F.struct(*[F.col(c) for c in order_by + rest])).alias("_first")
     kept = df.groupBy(*keys).agg(packed)
     return kept.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order_by + rest]).select(*df.columns)
+
+
+_PAGE_ROWS = 1 << 32  # more rows than a page holds
+
+
+def keep_first_place(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key, the smallest ``page_id, row_pos``; other columns are left out.
+
+    The two numbers are packed into one decimal, whose minimum fits a hash
+    aggregate; the minimum of a struct would sort all rows.
+    """
+    place = F.col("page_id").cast("decimal(20,0)") * F.lit(_PAGE_ROWS) + F.col("row_pos")
+    first = df.groupBy(*keys).agg(F.min(place).alias("_place"))
+    row_pos = F.pmod("_place", F.lit(_PAGE_ROWS).cast("decimal(20,0)"))
+    return first.withColumn("row_pos", row_pos.cast("int")).select(
+        F.expr(f"(_place - row_pos) div {_PAGE_ROWS}").cast("long").alias("page_id"), "row_pos", *keys
+    )

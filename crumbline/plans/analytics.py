@@ -105,13 +105,16 @@ def product_pairs_same_visit(model: Model, min_baskets: int = 5) -> DataFrame:
 
     Baskets are first reduced to their distinct product sets and identical
     sets are counted together, so pairs are generated once per distinct
-    basket content (weighted by its count) rather than once per basket.  A
-    basket's size is bounded by the product catalogue.
+    basket content (weighted by its count) rather than once per basket.
+    Products found in fewer than ``min_baskets`` baskets can't be part of a
+    pair that is, so they leave the baskets before any pair is formed.
     """
+    bought = model.sales.where(F.col("sold_at").isNotNull()).select("customer_id", "sold_at", "product_id").distinct()
+    frequent = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_baskets)
     baskets = (
-        model.sales.where(F.col("sold_at").isNotNull())
+        bought.join(frequent.select(F.col("product_id").alias("_frequent")), F.col("product_id") == F.col("_frequent"), "left_semi")
         .groupBy("customer_id", "sold_at")
-        .agg(F.array_sort(F.collect_set("product_id")).alias("items"))
+        .agg(F.array_sort(F.collect_list("product_id")).alias("items"))
         .where(F.size("items") >= 2)
     )
     contents = baskets.groupBy("items").agg(F.count(F.lit(1)).alias("w"))

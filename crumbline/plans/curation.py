@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from crumbline.functions.money import cents_to_price, price_too_large
 from crumbline.functions.text import null_sentinels, strip_space
 from crumbline.functions.timeparse import day_first_sale_time, wallclock_timestamp
-from crumbline.operators.dedup import keep_first
+from crumbline.operators.dedup import keep_first, keep_first_place
 from crumbline.operators.ids import assign_dense_ids
 from crumbline.operators.rules import Checked, with_rules
 from crumbline.tables import RawTables
@@ -190,7 +190,8 @@ def check_sales(sale_rows: DataFrame, customers: DataFrame, overrides: DataFrame
         "page_id", "row_pos", "cliente", "produto", "sold_at", "_time_bad",
         F.when(F.col("_time_bad"), F.struct("page_id", "row_pos")).alias("_bad_row"),
     )
-    kept = keep_first(keyed, ["cliente", "produto", "sold_at", "_bad_row"], ["page_id", "row_pos"])
+    kept = keep_first_place(keyed, ["cliente", "produto", "sold_at", "_bad_row"])
+    kept = kept.withColumn("_time_bad", F.col("_bad_row").isNotNull())
     judged = resolve_sale_rows(kept, customers, overrides, products)
     readable = ~F.col("_time_bad")
     examined = judged.withColumns({

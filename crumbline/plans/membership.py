@@ -14,6 +14,8 @@ Two families:
 * **By customer id** (``..._by_id``): each member's own sales against the
   start of their earliest membership, a plain join to a per-customer
   dimension.
+
+Both count sales per customer, minute and product (``n``) before any join.
 """
 
 from __future__ import annotations
@@ -43,8 +45,8 @@ def _named(names: list[str], col: str) -> F.Column:
 
 
 def _grouped_sales(model: Model) -> DataFrame:
-    """Priced sales with the name ``group_key`` and ``shown_name`` attached."""
-    return model.priced_sales().join(
+    """Priced counts of sales per name, minute and product, with the name's ``group_key`` and ``shown_name``."""
+    return model.counted_sales("customer_name", "sold_at").join(
         model.sale_names.select("customer_name", "group_key", "shown_name"), "customer_name"
     )
 
@@ -90,16 +92,18 @@ def _pair_events(model: Model, sales: DataFrame) -> DataFrame:
     totals = starts.groupBy("group_key").agg(F.sum("mult").alias("k"))
     groups = totals
     zero = F.lit(0).cast("decimal(20,2)")
+    worth = F.col("price") * F.col("n")
+    total = lambda value: F.coalesce(F.sum(value).cast("decimal(20,2)"), zero)
     sale_rows = (
         sales.where(F.col("sold_at").isNotNull())
         .join(groups, "group_key")
         .groupBy("group_key", "sold_at")
         .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count("price").alias("priced"),
-            F.coalesce(F.sum("price"), zero).alias("spend"),
-            F.coalesce(F.sum(F.when(F.col("is_bonus"), F.col("price"))), zero).alias("spend_bonus"),
-            F.coalesce(F.sum(F.when(~F.col("is_bonus"), F.col("price"))), zero).alias("spend_plain"),
+            F.coalesce(F.sum(F.when(F.col("price").isNotNull(), F.col("n"))), F.lit(0)).alias("priced"),
+            total(worth).alias("spend"),
+            total(F.when(F.col("is_bonus"), worth)).alias("spend_bonus"),
+            total(F.when(~F.col("is_bonus"), worth)).alias("spend_plain"),
+            F.sum("n").alias("n"),
         )
         .select("group_key", F.col("sold_at").alias("t"), "n", "priced", "spend", "spend_bonus", "spend_plain",
                 F.lit(0).cast("long").alias("mult"))
@@ -148,18 +152,23 @@ def welcome_week_points(
     """Points over sale x membership pairs with everything doubled in the welcome window.
 
     A pair earns 20 per unit when ``started_at <= sold_at <= started_at +
-    144 hours``, else 20 on the bonus product, else 10.  For a sale, the
-    number of its group's starts inside that window comes from a range
-    window over time; pairs never materialise.
+    144 hours``, else 20 on the bonus product, else 10.  Each start opens its
+    window and closes it just after the last instant, so one running sum over
+    time gives every sale the number of windows open; pairs never materialise.
     """
     sales = _grouped_sales(model).where(F.col("sold_at") <= _ts(cutoff))
     if names is not None:
         wanted = model.group_shown.where(_named(names, "shown_name")).select("group_key")
         sales = sales.join(wanted, "group_key", "left_semi")
     events = _pair_events(model, sales)
-    recent = Window.partitionBy("group_key").orderBy("_micros").rangeBetween(-window_hours * _HOUR_MICROS, 0)
-    with_window = events.withColumn("_in", F.sum("mult").over(recent))
-    sales_only = with_window.where(F.col("mult") == 0)
+    change = lambda micros, step: F.struct(micros.alias("_at"), step.alias("_step"))
+    after = F.col("_micros") + F.lit(window_hours * _HOUR_MICROS + 1)
+    changes = F.when(F.col("mult") == 0, F.array(change(F.col("_micros"), F.col("mult")))).otherwise(
+        F.array(change(F.col("_micros"), F.col("mult")), change(after, -F.col("mult")))
+    )
+    upto = Window.partitionBy("group_key").orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
+    swept = events.select("*", F.inline(changes)).withColumn("_in", F.sum("_step").over(upto))
+    sales_only = swept.where(F.col("_step") == 0)
     earned = (
         F.col("spend_bonus") * F.lit(BONUS_RATE) * F.col("k")
         + F.col("spend_plain") * (F.lit(BONUS_RATE) * F.col("_in") + F.lit(BASE_RATE) * (F.col("k") - F.col("_in")))
@@ -177,9 +186,8 @@ def welcome_week_points(
 
 
 def _member_sales(model: Model) -> DataFrame:
-    """Members' sales with ``first_start``: the start of the earliest membership of that id."""
-    starts = model.first_start_by_id
-    return model.priced_sales().join(starts, "customer_id")
+    """Priced counts of members' sales with ``first_start``: the start of the earliest membership of that id."""
+    return model.counted_sales("customer_id", "customer_name", "sold_at").join(model.first_start_by_id, "customer_id")
 
 
 def first_purchase_as_member_by_id(model: Model) -> DataFrame:
@@ -193,7 +201,7 @@ def items_before_membership_by_id(model: Model) -> DataFrame:
     """Per member id, the number of their sales before their earliest start."""
     hits = _member_sales(model).where(F.col("sold_at") < F.col("first_start"))
     return hits.groupBy("customer_id").agg(
-        F.min("customer_name").alias("customer_name"), F.count(F.lit(1)).alias("item_count")
+        F.min("customer_name").alias("customer_name"), F.sum("n").alias("item_count")
     )
 
 
@@ -201,7 +209,7 @@ def spend_before_membership_by_id(model: Model) -> DataFrame:
     """Per member id, the price summed over their sales before their earliest start."""
     hits = _member_sales(model).where(F.col("sold_at") < F.col("first_start"))
     return hits.groupBy("customer_id").agg(
-        F.min("customer_name").alias("customer_name"), F.sum("price").cast(MONEY).alias("total_spent")
+        F.min("customer_name").alias("customer_name"), F.sum(F.col("price") * F.col("n")).cast(MONEY).alias("total_spent")
     )
 
 
@@ -223,7 +231,7 @@ def welcome_week_points_calendar(
     doubled = (offset >= 0) & (offset <= days - 1)
     earned = points_for(F.col("price"), F.col("is_bonus"), doubled)
     return sales.groupBy("customer_id").agg(
-        F.min("customer_name").alias("customer_name"), F.sum(earned).cast(POINTS).alias("points")
+        F.min("customer_name").alias("customer_name"), F.sum(earned * F.col("n")).cast(POINTS).alias("points")
     )
 
 
@@ -232,13 +240,13 @@ def spend_around_membership_start(model: Model, days: int = 30) -> DataFrame:
     span = F.expr(f"INTERVAL {int(days)} DAYS")
     s = F.col("first_start")
     near = _member_sales(model).where((F.col("sold_at") >= s - span) & (F.col("sold_at") < s + span))
-    before = F.col("sold_at") < s
+    before, worth = F.col("sold_at") < s, F.col("price") * F.col("n")
     zero = F.lit(0).cast(MONEY)
     agg = near.groupBy("customer_id").agg(
-        F.count_if(before).alias("sales_before"),
-        F.sum(F.when(before, F.col("price"))).alias("spend_before"),
-        F.count_if(~before).alias("sales_after"),
-        F.sum(F.when(~before, F.col("price"))).alias("spend_after"),
+        F.sum(F.when(before, F.col("n"))).alias("sales_before"),
+        F.sum(F.when(before, worth)).alias("spend_before"),
+        F.sum(F.when(~before, F.col("n"))).alias("sales_after"),
+        F.sum(F.when(~before, worth)).alias("spend_after"),
     )
     return model.first_start_by_id.join(agg, "customer_id", "left").select(
         "customer_id",
@@ -258,12 +266,12 @@ def membership_report(model: Model) -> DataFrame:
     memberships.
     """
     m = model.memberships
-    sales = model.priced_sales().select("customer_id", "sold_at", "price")
+    sales = model.counted_sales("customer_id", "sold_at").select("customer_id", "sold_at", "price", "n")
     inside = (
         sales.join(m.select("membership_id", "customer_id", "started_at", "ended_at"), "customer_id")
         .where((F.col("sold_at") >= F.col("started_at")) & (F.col("ended_at").isNull() | (F.col("sold_at") < F.col("ended_at"))))
         .groupBy("membership_id")
-        .agg(F.count(F.lit(1)).alias("sales_count"), F.sum("price").alias("spend"))
+        .agg(F.sum("n").alias("sales_count"), F.sum(F.col("price") * F.col("n")).alias("spend"))
     )
     duration = ((micros_ntz("ended_at") - micros_ntz("started_at")) / F.lit(86_400_000_000)).cast("int")
     return m.join(inside, "membership_id", "left").select(

@@ -52,8 +52,7 @@ class Model:
 
         ``product_shown`` is the smallest spelling, in code-point order,
         among the group's products that were sold at least once (falling
-        back to all of the group's products).  The catalogue has a fixed,
-        small size, so the result is checked and broadcast.
+        back to all of the group's products).
         """
         products = _keep(self.curated.products)
         keys = name_group_map(products, "product_name").withColumnRenamed("name", "product_name")
@@ -118,6 +117,15 @@ class Model:
             "left",
         )
 
+    def counted_sales(self, *keys: str) -> DataFrame:
+        """Sales counted in ``n`` by ``keys`` and product, then priced.
+
+        Counting comes first, so that a customer with a large share of all
+        sales shrinks on every mapper before any row is joined or shuffled.
+        """
+        counted = self.sales.groupBy(*keys, "product_id").agg(F.count(F.lit(1)).alias("n"))
+        return counted.join(self.products, "product_id", "left")
+
     @cached_property
     def member_starts(self) -> DataFrame:
         """``(group_key, started_at)`` for every curated membership, by its customer's name group.

@@ -42,3 +42,22 @@ def test_filter_and_projection_reach_the_raw_scan(spark, data_dir):
     assert "PushedFilters: [IsNotNull(id), EqualTo(id,3)]" in plan
     read = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert read == "struct<id:bigint,nome:string>"
+
+
+def test_sales_are_deduplicated_without_sorting(spark):
+    import scenario as sc
+    from crumbline.plans.curation import check_sales, curate
+
+    raw = sc.raw_tables(spark)
+    curated = curate(raw)
+    plan = _plan(check_sales(raw.sale_rows, curated.customers, curated.overrides, curated.products).examined)
+    first = plan[plan.rindex("min("):]  # the aggregate next to the scan
+    assert "HashAggregate" in plan and "SortAggregate" not in first
+
+
+@pytest.mark.parametrize("keys", [("customer_name", "sold_at"), ("customer_id", "customer_name", "sold_at")])
+def test_sales_are_counted_before_they_are_shuffled_by_customer(spark, data_dir, keys):
+    counted = jobs.model_for(spark, f"{data_dir}/sf0.001").counted_sales(*keys)
+    lines = _plan(counted).splitlines()
+    below = [lines[i + 1] for i, line in enumerate(lines) if f"Exchange hashpartitioning({keys[0]}" in line and "sold_at" in line]
+    assert below and all("partial_count(1)" in line for line in below)
