@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crumbline.llm.tokens import NO_ID
+
 
 class Piece(NamedTuple):
     """``length`` ids of one document from ``start`` on."""
@@ -94,7 +96,8 @@ def pack_sequences(
     ``sequence_id`` names the sequence and ``offset`` the piece's place in
     it, without gaps.  ``n_groups`` should grow with the number of documents:
     a group is packed in one task's memory.  Rows that repeat a ``doc_id``
-    are packed each; a document without ids has no piece.
+    are packed each; a document without ids has no piece; one without a
+    ``doc_id`` is packed like any other.
     """
     if not 0 < capacity:
         raise ValueError("capacity must be positive")
@@ -113,7 +116,10 @@ def pack_sequences(
         return pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
     group_of = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(n_groups)).alias("_group")
-    return tokens.select("doc_id", "ids", group_of).groupBy("_group").applyInPandas(pack, PIECES)
+    # A null among a group's ids would turn the others into floats.
+    whole = tokens.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "ids", group_of)
+    packed = whole.groupBy("_group").applyInPandas(pack, PIECES)
+    return packed.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
 
 
 def groups_for(documents: DataFrame, documents_per_group: int = 3000) -> int:

@@ -25,7 +25,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crumbline.llm.tokens import worker_encoder
+from crumbline.llm.tokens import NO_ID, worker_encoder
 
 _WRITTEN = "name string, first_doc long, n_docs long, n_ids long, id_bytes int"
 
@@ -37,7 +37,8 @@ def write_token_files(
 
     ``folder`` is a URI that every executor can write to.  A null text is an
     empty one; rows that repeat a ``doc_id`` are written each; an empty table
-    gives an empty manifest.
+    gives an empty manifest.  Documents without an id come first and are read
+    back without one.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +64,7 @@ def write_token_files(
 
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root)
-    ordered = documents.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(write, _WRITTEN).write.parquet(f"{folder}/written")
     # One row per file, so the running sum is over a short table.
     before = Window.orderBy("first_doc").rowsBetween(Window.unboundedPreceding, -1)
@@ -105,4 +106,5 @@ def read_token_files(spark: SparkSession, folder: str, batch_ids: int = 4_000_00
 
     manifest = spark.read.parquet(f"{folder}/manifest")
     one_each = manifest.select("name", "id_bytes", "base").coalesce(1).repartition(max(1, manifest.count()))
-    return one_each.mapInArrow(read, "doc_id long, start long, ids binary")
+    documents = one_each.mapInArrow(read, "doc_id long, start long, ids binary")
+    return documents.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))

@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 # White space as Unicode's White_Space property has it: without U+001C to U+001F.
 _PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
+# Stands for a missing ``doc_id`` where only 64-bit integers fit.
+NO_ID = -(1 << 63)
+
 
 def read_tokenizer(folder: str | None, file_name: str) -> str:
     """The JSON text of a tokenizer file; ``folder`` defaults to ``TOKENIZER_DIR``.

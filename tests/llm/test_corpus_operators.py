@@ -222,3 +222,59 @@ def test_empty_tables(spark, tokenizer_json, tmp_path):
         toxicity.score_toxicity(empty, toxicity.fit_toxicity(empty, spark.createDataFrame([], "doc_id long, toxic int"))),
     ):
         assert result.count() == 0
+
+
+def test_language_model_tells_words_of_different_languages_apart(spark):
+    # Made up: texts that hold the codes of languages as words, which are also those of the texts.
+    words = {"en": "de en es cat", "de": "en de hund es", "es": "en es de gato", None: "en de"}
+    texts = [(i, " ".join(np.random.default_rng(i).permutation(words[lang].split())), lang) for i, lang in enumerate([*words] * 12)]
+    frame = spark.createDataFrame(texts, "doc_id long, text string, lang string").repartition(3)
+    got = {r["doc_id"]: r for r in language_model.score_documents(frame, F.col("doc_id") % 5 != 0).collect()}
+    counts = Counter(w for i, text, _ in texts if i % 5 for w in [*_words(text), b"\n"])
+    n, v = sum(counts.values()), len(counts)
+    for doc_id, text, _ in texts:
+        own = [*_words(text), b"\n"]
+        assert got[doc_id]["base_score"] == pytest.approx(sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in own))
+        assert got[doc_id]["n_known"] == len(own) and got[doc_id]["score"] < 0
+
+
+def test_quality_counts_of_odd_lines_beside_columns_of_any_name(spark):
+    texts = ["a b\n\na b\n \nc# $5", "x\nx\nx\ny|", None, "", "<é> 日本 &\t%", "one\r\none\r\n"]
+    frame = spark.createDataFrame([(i, t, "en", "_", "_", "_") for i, t in enumerate(texts)], "doc_id long, text string, lang string, _text string, _words string, _runs string")
+    measured = quality.measure_quality(frame, quality.language_references(frame))
+    assert measured.columns == [*frame.columns, "_quality"]
+    for row in measured.collect():
+        text = texts[row.doc_id] or ""
+        words, lines = re.findall(r"[^\x20\x09-\x0D]+", text), [line for line in text.split("\n") if line.strip(" \t\r\x0b\x0c")]
+        found = row["_quality"]
+        assert (found.n_words, found.word_chars) == (len(words), sum(map(len, words)))
+        assert (found.n_symbols, found.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)))
+        assert found.base_failed and not found.kept and row["_text"] == "_"
+
+
+def test_documents_without_an_id_are_packed_and_written_beside_large_ids(spark, tokenizer_json, tmp_path):
+    rows = [(None, "word text"), ((1 << 60) + 1, "text word text"), (None, "ha"), (3, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    packed = packing.pack_sequences(tokens.encode_documents(documents, tokenizer_json, end_id=2), 1, capacity=64).collect()
+    ids = sorted((row.doc_id or 0 for row in packed))
+    assert ids == [0, 0, 3, (1 << 60) + 1] and len({row.sequence_id for row in packed}) == 1
+    token_files.write_token_files(documents, f"file://{tmp_path}/tokens", tokenizer_json, end_id=2)
+    read = token_files.read_token_files(spark, f"file://{tmp_path}/tokens").orderBy("start").collect()
+    assert [row.doc_id for row in read] == [None, None, 3, (1 << 60) + 1]
+
+
+def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, tmp_path, monkeypatch, tokenizer_json):
+    # Made up: prose of random words, a copy of it, a near copy, repeated words, and curses as a model can learn them.
+    random = np.random.default_rng(2)
+    vocabulary = ["the", "of", "and", "to", "in", "a", "is", "that"] * 6 + [f"word{i}" for i in range(120)]
+    prose = lambda: " ".join(random.choice(vocabulary, 90)) + "."
+    texts = [prose() for _ in range(60)]
+    texts += [texts[0], texts[1] + " one more", "again " * 60] + [prose() + " vilecurse foulcurse vilecurse foulcurse" for _ in range(20)]
+    rows = [(i, text, "en", "web", len(text)) for i, text in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    labels = [(i, 1, int(i >= 63)) for i in range(len(texts)) if i != 82]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "word_bpe_49k.json").write_text(tokenizer_json)
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {row.doc_id for row in packed} == set(range(60))
