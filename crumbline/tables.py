@@ -110,37 +110,11 @@ CURATED_SCHEMAS = {
 }
 
 
-# Tables whose rows carry per-row parsing work worth spreading over all
-# cores, with the columns that identify a source row.
-_ROW_HEAVY = {"sale_rows": ("page_id", "row_pos"), "sale_pages": ("page_id",)}
-
-
-def spread_scan(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Hash-spread a scan that yields fewer partitions than the cluster has cores.
-
-    A large table stored as one Parquet row group scans as one or two
-    tasks, leaving the per-row parsing on one core.  Hashing on the row's
-    identifying key keeps copies of a row together and, unlike a
-    round-robin repartition, needs no local sort.  Inputs made of many
-    files or row groups already scan with enough partitions, so for them
-    this is a no-op and adds no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # Cached so later filters on parsed values are evaluated after the
-        # spread instead of being pushed back into the one scan task; this
-        # branch only runs for inputs small enough to be one or two row
-        # groups.
-        return df.repartition(cores, *keys).persist()
-    return df
-
-
 def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one raw Parquet table with its explicit schema, columns by name."""
     schema = RAW_SCHEMAS[name]
     df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
-    df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-    return spread_scan(df, _ROW_HEAVY[name]) if name in _ROW_HEAVY else df
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 @dataclass(frozen=True)
