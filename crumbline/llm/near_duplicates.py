@@ -28,8 +28,6 @@ from crumbline.llm.scratch import written
 
 N_BINS = 252
 ROWS_PER_BAND = 6
-# Texts are compared inside buckets by this many of their smallest hashes; most texts have fewer, and all count.
-COMPARED_HASHES = 4096
 
 # Fixed random numbers: a factor for polynomial hashes, and each bin's order of the bins it borrows from.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -182,35 +180,24 @@ def _joined_groups(roots: DataFrame, links: DataFrame) -> DataFrame:
     return written(roots.join(merged, "root", "left").select("id", F.coalesce("merged", "root").alias("root")), "groups")
 
 
-def smallest_hashes(documents: DataFrame, n_words: int) -> DataFrame:
-    """``id`` and ``hashes``: the upper halves of each text's ``COMPARED_HASHES`` smallest shingle hashes, in order."""
+def all_hashes(documents: DataFrame, n_words: int) -> DataFrame:
+    """``id`` and ``hashes``: the upper halves of all shingle hashes of each text, in order."""
 
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = [(shingle_set(text.as_py(), n_words)[:COMPARED_HASHES] >> np.uint64(32)).astype("<u4").tobytes() for text in batch.column(1)]
+            kept = [(shingle_set(text.as_py(), n_words) >> np.uint64(32)).astype("<u4").tobytes() for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.binary())], ["id", "hashes"])
 
     return documents.select(F.col("doc_id").cast("long").alias("id"), "text").mapInArrow(take, "id long, hashes binary")
 
 
-def alike(one: np.ndarray, others: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which of ``others`` seem to share ``percent`` hundredths of the union with ``one``, and for which all hashes were there.
-
-    Where a text has more hashes than are kept, both count up to the last one
-    kept of either, and a margin of six standard errors is allowed.
-    """
-    everything = np.uint32(0xFFFFFFFF)
-    last = lambda hashes: hashes[-1] if len(hashes) == COMPARED_HASHES else everything
-    upto = np.minimum(np.array([last(x) for x in others], np.uint32), last(one))
+def alike(one: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of ``others`` share at least ``percent`` hundredths of the union with ``one``, by their hashes."""
     sizes = np.array([len(x) for x in others])
-    starts, values = np.cumsum(sizes) - sizes, np.concatenate(others)
-    counted = values <= np.repeat(upto, sizes)
-    in_both = counted & (one[np.minimum(np.searchsorted(one, values), len(one) - 1)] == values)
-    common = np.add.reduceat(in_both.astype(np.int64), starts)
-    union = np.searchsorted(one, upto, "right") + np.add.reduceat(counted.astype(np.int64), starts) - common
-    whole = upto == everything
-    margin = 600 * np.sqrt(percent / 100 * (1 - percent / 100) / COMPARED_HASHES)
-    return 100 * common >= np.where(whole, percent, percent - margin) * union, whole
+    values = np.concatenate(others)
+    in_both = one[np.minimum(np.searchsorted(one, values), len(one) - 1)] == values
+    common = np.add.reduceat(in_both.astype(np.int64), np.cumsum(sizes) - sizes)
+    return 100 * common >= percent * (len(one) + sizes - common)
 
 
 def _missed_links(members: DataFrame, percent: int, block_rows: int = 2048) -> DataFrame:
@@ -218,8 +205,7 @@ def _missed_links(members: DataFrame, percent: int, block_rows: int = 2048) -> D
 
     A bucket is compared in blocks, each pair in the first bucket that it
     shares.  Groups that a link joins count as one from then on, so a task
-    returns fewer links than it has texts, except among very long texts,
-    whose links are only estimated here.
+    returns fewer links than it has texts.
     """
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
@@ -234,9 +220,7 @@ def _missed_links(members: DataFrame, percent: int, block_rows: int = 2048) -> D
             others = others[first_shared == bucket]
             if not len(others):
                 continue
-            linked, whole = alike(hashes[i], [hashes[j] for j in others], percent)
-            links += [(ids[i], ids[j]) for j in others[linked & ~whole]]
-            for j in others[linked & whole]:
+            for j in others[alike(hashes[i], [hashes[j] for j in others], percent)]:
                 if roots[j] != roots[i]:
                     links.append((ids[i], ids[j]))
                     roots[roots == roots[j]] = roots[i]
@@ -278,7 +262,7 @@ def group_near_duplicates(documents: DataFrame, n_words: int = 5, percent: int =
     mixed = grouped.groupBy("bucket").agg(F.min("root").alias("r0"), F.max("root").alias("r1")).where("r0 <> r1")
     open_texts = written(grouped.join(mixed.select("bucket"), "bucket"), "open")
     compared = documents.join(open_texts.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    hashes = texts.select("id", "bands").join(smallest_hashes(compared, n_words), "id")
+    hashes = texts.select("id", "bands").join(all_hashes(compared, n_words), "id")
     missed = _missed_links(open_texts.join(hashes, "id"), percent)
     roots = _joined_groups(roots, written(confirm_links(missed, documents, n_words, percent), "links"))
     members = first.join(roots, "id").select("set_code", "root")

@@ -278,3 +278,25 @@ def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, tmp_path, monk
     monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {row.doc_id for row in packed} == set(range(60))
+
+
+def test_links_between_long_texts_equal_brute_force(spark):
+    # Made up: texts of over 4,096 shingles that share four fifths of them, give or take a few.
+    random = np.random.default_rng(9)
+    base = [f"w{i}" for i in random.integers(0, 10**6, 6000)]
+    texts = {}
+    for doc_id in range(24):
+        words, cut = list(base), 640 + 4 * (doc_id % 12)
+        words[cut * (doc_id // 4) : cut * (doc_id // 4 + 1)] = [f"own{doc_id}x{i}" for i in range(cut)]
+        texts[doc_id] = " ".join(words)
+    shingles = {i: {tuple(t.split()[k : k + 5]) for k in range(5996)} for i, t in texts.items()}
+    root = {i: i for i in texts}
+    for a in texts:
+        for b in range(a):
+            common = len(shingles[a] & shingles[b])
+            if 100 * common >= 80 * (len(shingles[a]) + len(shingles[b]) - common):
+                old, new = max(root[a], root[b]), min(root[a], root[b])
+                root = {i: new if r == old else r for i, r in root.items()}
+    frame = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates.group_near_duplicates(frame).collect()}
+    assert got == root and 1 < len(set(root.values())) < 24
