@@ -77,12 +77,19 @@ def character_ends(text: str, ids: bytes, table: list[bytes]) -> np.ndarray:
     return begun[np.cumsum(sizes)]
 
 
-def encode_bytes(documents: DataFrame, ranks: dict[bytes, int], offsets: bool = False) -> DataFrame:
+def decode_ids(ids: bytes, table: list[bytes]) -> bytes:
+    """The bytes that ``ids`` stand for, joined before anything reads them as text."""
+    return b"".join(map(table.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
+def encode_bytes(documents: DataFrame, ranks: dict[bytes, int], offsets: bool = False, decoded: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit) of every document's whole ``text``.
 
     With ``offsets``, ``character_ends`` says where in the text each token
-    ends.  A null text is an empty one and has no ids; repeated rows are
-    encoded each; further columns are left out.
+    ends.  With ``decoded``, the ids are decoded again in the same pass, so
+    that a round trip needs one Python worker a core.  A null text is an
+    empty one and has no ids; repeated rows are encoded each; further columns
+    are left out.
     """
     tokenizer_json, table = tokenizer_from_ranks(ranks), token_table(ranks)
 
@@ -91,26 +98,28 @@ def encode_bytes(documents: DataFrame, ranks: dict[bytes, int], offsets: bool =
         for batch in batches:
             texts = [text.as_py() or "" for text in batch.column(1)]
             ids = [encoder.encode(text) for text in texts]
-            columns = [batch.column(0), pa.array(ids, pa.binary())]
+            columns = {"doc_id": batch.column(0), "ids": pa.array(ids, pa.binary())}
             if offsets:
-                columns.append(pa.array([character_ends(*x, table) for x in zip(texts, ids)], pa.list_(pa.int64())))
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "character_ends"][: len(columns)])
+                columns["character_ends"] = pa.array([character_ends(*x, table) for x in zip(texts, ids)], pa.list_(pa.int64()))
+            if decoded:
+                columns["decoded"] = pa.array([decode_ids(x, table) for x in ids], pa.binary())
+            yield pa.RecordBatch.from_pydict(columns)
 
-    kind = "doc_id long, ids binary" + ", character_ends array<long>" * offsets
+    kind = "doc_id long, ids binary" + ", character_ends array<long>" * offsets + ", decoded binary" * decoded
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, kind)
 
 
 def decode_bytes(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``encoded`` (``doc_id``, ``ids``) with ``decoded``: the bytes that the ids stand for.
 
-    Bytes are joined before anything reads them as text, so characters split
-    between tokens come back whole.  Null ids decode to no bytes.
+    Characters split between tokens come back whole.  Null ids decode to no
+    bytes.
     """
     table = token_table(ranks)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [b"".join(map(table.__getitem__, np.frombuffer(ids.as_py() or b"", "<u4").tolist())) for ids in batch.column(1)]
+            texts = [decode_ids(ids.as_py() or b"", table) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids binary, decoded binary")

@@ -64,7 +64,7 @@ def byte_pair_round_trip(spark: SparkSession, base_dir: str, tokenizer_dir: str
     """Checksums of each document's byte-pair ids and of the bytes decoded from them."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")) as file:
         ranks = byte_pairs.parse_ranks(file.read())
-    decoded = byte_pairs.decode_bytes(byte_pairs.encode_bytes(_table(spark, base_dir, "documents"), ranks), ranks)
+    decoded = byte_pairs.encode_bytes(_table(spark, base_dir, "documents"), ranks, decoded=True)
     return decoded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),

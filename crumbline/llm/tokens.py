@@ -7,6 +7,7 @@ and puts the ids of a text together from those of its pieces.  The result
 equals encoding the whole text for every tokenizer whose pre-tokenizer never
 joins characters before a run of white space with that run; the byte-level
 and the word-end tokenizers this library is used with are of that kind.
+Where a tokenizer drops white space, the pieces are the bare words.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ from pyspark.sql import functions as F
 
 # White space as Unicode's White_Space property has it: without U+001C to U+001F.
 _PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+# The signs that ``str.split`` takes for white space though Unicode does not.
+_SEPARATORS = re.compile(r"[\x1c-\x1f]")
+# What a cached piece takes beside its characters and ids: two objects and a place in the table.
+_ENTRY_BYTES = 180
 
 # Stands for a missing ``doc_id`` where only 64-bit integers fit.
 NO_ID = -(1 << 63)
@@ -42,48 +47,55 @@ def read_tokenizer(folder: str | None, file_name: str) -> str:
 class WordwiseEncoder:
     """Encodes texts into little-endian unsigned ids, ``id_bytes`` bytes each.
 
-    ``cache_pieces`` bounds the memory: a cache that has grown beyond it is
+    ``cache_bytes`` bounds the memory: a cache that has grown beyond it is
     emptied and filled again, which costs time and never changes a result.
     """
 
-    def __init__(self, tokenizer_json: str, id_bytes: int = 4, cache_pieces: int = 900_000) -> None:
+    def __init__(self, tokenizer_json: str, id_bytes: int = 4, cache_bytes: int = 64 << 20) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self._dtype = np.dtype(f"<u{id_bytes}")
-        self._limit = cache_pieces
+        self._limit, self._used = cache_bytes, 0
         self._cache: dict[str, bytes] = {}
+        bare, spaced = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in ("a b", "\n a\u2003 b "))
+        self._drops_space = bare == spaced
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one text; null and empty texts have none."""
-        pieces = _PIECE.findall(text or "")
+        text = text or ""
+        pieces = text.split() if self._drops_space and not _SEPARATORS.search(text) else _PIECE.findall(text)
         found = list(map(self._cache.get, pieces))
         if None in found:
-            if len(self._cache) > self._limit:
+            if self._used > self._limit:
                 self._cache.clear()
+                self._used = 0
                 found = [None] * len(pieces)
             self._learn({piece for piece, ids in zip(pieces, found) if ids is None})
             found = map(self._cache.__getitem__, pieces)
         return b"".join(found)
 
     def _learn(self, pieces: set[str]) -> None:
-        """Encode new pieces: those between white space as one text, the others each alone."""
-        joined = [piece for piece in pieces if piece[0] in " \n" and not piece.isspace()]
+        """Encode new pieces: those that begin where a text may be cut as one text, the others each alone."""
+        gap = " " if self._drops_space else ""
+        joined = [piece for piece in pieces if (gap or piece[0] in " \n") and not piece.isspace()]
         if joined:
-            ends = np.cumsum([len(piece) for piece in joined])
-            encoding = self._tokenizer.encode("".join(joined), add_special_tokens=False)
+            ends = np.cumsum([len(piece) + len(gap) for piece in joined])
+            encoding = self._tokenizer.encode(gap.join(joined), add_special_tokens=False)
             starts = np.fromiter((start for start, _ in encoding.offsets), np.int64, len(encoding.offsets))
             ids = np.array(encoding.ids, self._dtype)
             cuts = np.searchsorted(starts, ends) * self._dtype.itemsize
             self._keep(joined, ids.tobytes(), [0, *cuts.tolist()])
         for piece in pieces.difference(joined):
-            self._cache[piece] = np.array(self._tokenizer.encode(piece, add_special_tokens=False).ids, self._dtype).tobytes()
+            ids = np.array(self._tokenizer.encode(piece, add_special_tokens=False).ids, self._dtype).tobytes()
+            self._keep([piece], ids, [0, len(ids)])
 
     def _keep(self, pieces: Sequence[str], ids: bytes, cuts: Sequence[int]) -> None:
         for piece, start, end in zip(pieces, cuts, cuts[1:]):
             self._cache[piece] = ids[start:end]
+        self._used += sum(map(len, pieces)) + len(ids) + _ENTRY_BYTES * len(pieces)
 
 
 def worker_encoder(tokenizer_json: str, id_bytes: int = 4) -> WordwiseEncoder:
