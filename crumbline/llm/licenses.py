@@ -12,6 +12,7 @@ an accepted detection is dropped: "apache license version 2 0" silences the
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -201,8 +202,10 @@ class LicenseScanner:
         found = []
         for word in self._gate.intersection(words):
             for rule, pattern in self._by_word[word]:
+                first, counted = -1, 0
                 for match in pattern.finditer(line):
-                    first = line.count(b" ", 0, match.start()) - 1
+                    first += line.count(b" ", counted, match.start())
+                    counted = match.start()
                     found.append((rule, first, first + match.group().count(b" ")))
         return len(words), self._settle(found)
 
@@ -211,10 +214,17 @@ class LicenseScanner:
         """Take detections by priority and drop those inside one already taken."""
         found.sort(key=lambda x: (x[0].priority, x[1] - x[2], x[1], x[0].label))
         taken: list[Detection] = []
+        # The widest places taken so far: none lies in another, so both lists ascend.
+        starts: list[int] = []
+        ends: list[int] = []
         for rule, first, last in found:
-            inside = any(not t.phrase and t.first_word <= first and last <= t.last_word for t in taken)
+            before = bisect_right(starts, first)
+            inside = before > 0 and ends[before - 1] >= last
             if rule.always or not inside:
                 taken.append(Detection(rule.label, first, last, rule.confidence, rule.always))
+            if not (rule.always or inside):
+                covered = slice(bisect_left(starts, first), bisect_right(ends, last))
+                starts[covered], ends[covered] = [first], [last]
         return sorted(taken, key=lambda d: (d.first_word, d.last_word, d.label))
 
 

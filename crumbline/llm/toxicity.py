@@ -83,14 +83,14 @@ class ToxicityScorer:
         """The weight found in ``text`` and its share by length, both as logarithms."""
         folded = fold(text)
         found: dict[int, float] = {}
-        excepted = []
+        excepted: set[int] = set()
         for end, (length, weight) in self._automaton.iter(folded) if len(self._automaton) else ():
             start = end - length
             if weight:
                 found[start] = max(weight, found.get(start, 0.0))
             else:
-                excepted.append((start, end))
-        total = sum(w for at, w in found.items() if not any(a <= at < b for a, b in excepted))
+                excepted.update(range(start, end))
+        total = sum(w for at, w in found.items() if at not in excepted)
         return math.log1p(total), math.log1p(100 * total / max(1, len(folded.split()))) if total else 0.0
 
     def score(self, text: str | None) -> float:

@@ -55,6 +55,17 @@ def test_a_detection_inside_a_better_one_is_dropped():
     assert [d.label for d in found] == ["mit", "cc-by-4.0"]
 
 
+def test_repeated_notices_are_each_detected_like_one():
+    # Made up: notices that overlap, contain and repeat each other.
+    notice = "SPDX-License-Identifier: MIT. Licensed under the Apache License, Version 2.0; mit license, all rights reserved. GNU General Public License v3. "
+    scanner = licenses.LicenseScanner(licenses.build_rules())
+    n_words, found = scanner.scan(notice * 3000)
+    n_words_once, once = scanner.scan(notice)
+    assert n_words == 3000 * n_words_once
+    moved = [d._replace(first_word=d.first_word + i * n_words_once, last_word=d.last_word + i * n_words_once) for i in range(3000) for d in once]
+    assert found == moved
+
+
 def test_top_k_equals_brute_force(spark):
     random = np.random.default_rng(1)
     rows = [(i, [float(x) for x in random.normal(size=6).round(1)], 0) for i in range(700)]
@@ -72,11 +83,23 @@ def test_top_k_equals_brute_force(spark):
 def test_encoding_word_by_word_equals_encoding_the_text(tokenizer_json):
     from tokenizers import Tokenizer
 
-    plain, encoder = Tokenizer.from_str(tokenizer_json), tokens.WordwiseEncoder(tokenizer_json, cache_pieces=50)
+    plain, encoder = Tokenizer.from_str(tokenizer_json), tokens.WordwiseEncoder(tokenizer_json, cache_bytes=10_000)
     for _, text in TEXTS + [(0, "a\x1c b\x1cc \t  d　 e")]:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text or "").ids
 
 
+def test_words_are_encoded_alone_where_white_space_is_dropped():
+    from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
+
+    signs = [chr(i) for i in range(33, 127)] + ["é", "\x1c"]
+    words = {sign: i for i, sign in enumerate(signs + ["wo", "rd", "word"])}
+    plain = Tokenizer(models.BPE(vocab=words, merges=[("w", "o"), ("r", "d"), ("wo", "rd")]))
+    plain.normalizer, plain.pre_tokenizer = normalizers.Lowercase(), pre_tokenizers.WhitespaceSplit()
+    encoder = tokens.WordwiseEncoder(plain.to_str(), cache_bytes=10_000)
+    for text in ("Word  é\n\nword1", "a\x1cword b", " \t", "a\u3000b\xa0c", LONG):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text).ids
+
+
 def test_packing_keeps_every_id_once(documents, tokenizer_json):
     encoded = tokens.encode_documents(documents.dropDuplicates(["doc_id"]), tokenizer_json, end_id=2)
     ids = {r["doc_id"]: r["ids"] for r in encoded.collect()}
@@ -135,7 +158,9 @@ def test_byte_pairs_equal_tiktoken_and_decode_to_the_text(documents):
 
     ranks = _ranks()
     encoding = tiktoken.Encoding("small", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
-    got = byte_pairs.decode_bytes(byte_pairs.encode_bytes(documents, ranks), ranks).collect()
+    got = byte_pairs.encode_bytes(documents, ranks, decoded=True).collect()
+    apart = byte_pairs.decode_bytes(byte_pairs.encode_bytes(documents, ranks), ranks).collect()
+    assert Counter(map(tuple, apart)) == Counter(map(tuple, got))
     want = Counter((i, tuple(encoding.encode_ordinary(text or "")), (text or "").encode()) for i, text in TEXTS)
     assert Counter((r["doc_id"], tuple(np.frombuffer(r["ids"], "<u4").tolist()), bytes(r["decoded"])) for r in got) == want
     ids = np.array(encoding.encode_ordinary("a日"), "<u4").tobytes()
