@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crumbline.plans import (
-    admission, analytics, audits, dashboard, forecasting, identities, loading, membership, reconciliation, reports,
+    admission, analytics, audits, dashboard, erasure, forecasting, identities, loading, membership,
+    reconciliation, recovery, refresh, reports,
 )
 from crumbline.plans.curation import curate
 from crumbline.plans.model import Model
@@ -333,6 +334,28 @@ def unify_customer_identities(spark: SparkSession, base_dir: str, target: str |
     return identities.publish_unified(spark, model_for(spark, base_dir).curated, sale_rows, target)
 
 
+def erase_deleted_customers(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the load, then put ids for the names of deleted customers in its customers and sales."""
+    target = target or scratch_path(spark, "erased")
+    if loading.latest_run(spark, target) is None:
+        loading.load_with_quarantine(spark, model_for(spark, base_dir).curated, target)
+    return erasure.erase_deleted_customers(spark, target)
+
+
+def recover_rejected_sales(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the load, then bring back sales rejected for a misspelt or shared name that fits one customer."""
+    m, target = model_for(spark, base_dir), target or scratch_path(spark, "recovered")
+    if loading.latest_run(spark, target) is None:
+        loading.load_with_quarantine(spark, m.curated, target)
+    return recovery.recover_rejected_sales(spark, m.curated, target)
+
+
+def run_daily_refresh(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Load the raw tables and all arriving pages, publish them together and return the daily figures."""
+    rows = html_tables.extract_sale_pages(read_raw(spark, base_dir, "sale_pages"))
+    return refresh.run_daily_refresh(spark, model_for(spark, base_dir).curated, rows, target or scratch_path(spark, "refreshed"))
+
+
 # --- audits ---------------------------------------------------------------------
 
 def duplicate_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
