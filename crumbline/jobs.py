@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from crumbline.plans import (
     admission, analytics, audits, dashboard, erasure, forecasting, identities, loading, membership,
-    reconciliation, recovery, refresh, reports,
+    recommendations, reconciliation, recovery, refresh, reports, returning,
 )
 from crumbline.plans.curation import curate
 from crumbline.plans.model import Model
@@ -279,6 +279,17 @@ def forecast_product_demand(spark: SparkSession, base_dir: str, cutoff: date | N
     return forecasting.forecast_demand(m.sales, m.curated.products, cutoff)
 
 
+def recommend_products(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Up to ``k`` products that each active customer never bought, by what similar customers buy."""
+    m = model_for(spark, base_dir)
+    return recommendations.recommend_products(m.sales, m.curated.customers, k)
+
+
+def predict_returning_customers(spark: SparkSession, base_dir: str, cutoff: date | None = None) -> DataFrame:
+    """Each customer's chance of a sale on the 28 days after ``cutoff``, and whether there was one."""
+    return returning.predict_returning(model_for(spark, base_dir).sales, cutoff)
+
+
 # --- checks, quarantine and publishing ----------------------------------------
 
 def enforce_load_checks(spark: SparkSession, base_dir: str) -> DataFrame:
