@@ -100,6 +100,20 @@ def test_words_are_encoded_alone_where_white_space_is_dropped():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text).ids
 
 
+@pytest.mark.parametrize("pattern", [r"'s|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+", r"'s| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+", r"\p{L}{1,3}|\S"])
+@pytest.mark.parametrize("lower", [False, True])
+def test_latin_words_that_skip_the_pre_tokenizer_get_the_same_ids(pattern, lower):
+    from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
+
+    plain = Tokenizer.from_str(byte_pairs.tokenizer_from_ranks(_ranks()))
+    plain.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]) if lower else None
+    cut = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
+    plain.pre_tokenizer = pre_tokenizers.Sequence([cut, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    encoder = tokens.WordwiseEncoder(plain.to_str(), cache_bytes=2_000)
+    for text in ("Word, ÉTÉ été!! e\u0301 it's word's word.'s (word) word$$$ ß İ µ ª x² word1 wordword Ωword", LONG, " word", "word") * 2:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode(text).ids
+
+
 def test_packing_keeps_every_id_once(documents, tokenizer_json):
     encoded = tokens.encode_documents(documents.dropDuplicates(["doc_id"]), tokenizer_json, end_id=2)
     ids = {r["doc_id"]: r["ids"] for r in encoded.collect()}
