@@ -79,3 +79,12 @@ def test_dense_ids_with_many_partitions_use_joined_offsets(spark):
 def test_dense_ids_on_empty_input(spark):
     empty = spark.createDataFrame([], "page_id long, row_pos int")
     assert assign_dense_ids(empty, ["page_id", "row_pos"], "n").count() == 0
+
+
+def test_first_place_holds_for_pages_of_any_number_and_length(spark):
+    from crumbline.operators.dedup import keep_first_place
+
+    big = 1 << 50
+    rows = [("a", big, 3), ("a", 7, 9), ("a", 7, 1 << 21), ("b", big, 5), ("b", big, 4), ("c", 7, 1 << 21), ("c", 8, 0), ("d", 2, 1), ("d", 1, 2)]
+    got = keep_first_place(spark.createDataFrame(rows, "k string, page_id long, row_pos int"), ["k"]).collect()
+    assert {r.k: (r.page_id, r.row_pos) for r in got} == {"a": (7, 9), "b": (big, 4), "c": (7, 1 << 21), "d": (1, 2)}

@@ -61,3 +61,15 @@ def test_sales_are_counted_before_they_are_shuffled_by_customer(spark, data_dir,
     lines = _plan(counted).splitlines()
     below = [lines[i + 1] for i, line in enumerate(lines) if f"Exchange hashpartitioning({keys[0]}" in line and "sold_at" in line]
     assert below and all("partial_count(1)" in line for line in below)
+
+
+def test_sales_are_shuffled_once_for_copies_and_names(spark):
+    import scenario as sc
+    from crumbline.plans.curation import check_sales, curate
+
+    raw = sc.raw_tables(spark)
+    curated = curate(raw)
+    examined = check_sales(raw.sale_rows, curated.customers, curated.overrides, curated.products).examined
+    shuffles = [line for line in _plan(examined).splitlines() if "Exchange hashpartitioning" in line and "_slice" in line]
+    assert len(shuffles) == 2, "one shuffle of the sales and one of the names"
+    assert "InMemoryTableScan" not in _plan(curated.sales_checked.examined)
