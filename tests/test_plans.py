@@ -73,3 +73,16 @@ def test_sales_are_shuffled_once_for_copies_and_names(spark):
     shuffles = [line for line in _plan(examined).splitlines() if "Exchange hashpartitioning" in line and "_slice" in line]
     assert len(shuffles) == 2, "one shuffle of the sales and one of the names"
     assert "InMemoryTableScan" not in _plan(curated.sales_checked.examined)
+
+
+def test_sales_are_dealt_over_more_tasks_for_more_sales(spark, monkeypatch):
+    import scenario as sc
+    from crumbline.plans.curation import check_sales, curate
+
+    monkeypatch.setattr("crumbline.session._TASK_ROWS", 1)
+    raw = sc.raw_tables(spark)
+    curated = curate(raw)
+    checked = check_sales(raw.sale_rows, curated.customers, curated.overrides, curated.products)
+    shuffles = [line for line in _plan(checked.examined).splitlines() if "Exchange hashpartitioning" in line and "_slice" in line]
+    assert len(shuffles) == 2 and all(f", {len(sc.SALES)})" in line for line in shuffles)
+    assert checked.valid().count() == 11
