@@ -88,3 +88,15 @@ def test_first_place_holds_for_pages_of_any_number_and_length(spark):
     rows = [("a", big, 3), ("a", 7, 9), ("a", 7, 1 << 21), ("b", big, 5), ("b", big, 4), ("c", 7, 1 << 21), ("c", 8, 0), ("d", 2, 1), ("d", 1, 2)]
     got = keep_first_place(spark.createDataFrame(rows, "k string, page_id long, row_pos int"), ["k"]).collect()
     assert {r.k: (r.page_id, r.row_pos) for r in got} == {"a": (7, 9), "b": (big, 4), "c": (7, 1 << 21), "d": (1, 2)}
+
+
+def test_numbered_rows_are_read_without_a_join(spark):
+    numbered = assign_dense_ids(spark.range(0, 500).select((F.col("id") % 7).alias("k"), "id"), ["id"], "n")
+    assert "Join" not in numbered._jdf.queryExecution().executedPlan().toString()
+
+
+def test_dense_ids_take_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr("crumbline.session._TASK_ROWS", 100)
+    numbered = assign_dense_ids(spark.range(0, 5000, 1, 4).select("id"), ["id"], "n")
+    assert numbered.select(F.input_file_name()).distinct().count() >= 40
+    assert numbered.where("n <> id + 1").count() == 0
