@@ -187,30 +187,29 @@ def welcome_week_points(
 
 def _member_sales(model: Model) -> DataFrame:
     """Priced counts of members' sales with ``first_start``: the start of the earliest membership of that id."""
-    return model.counted_sales("customer_id", "customer_name", "sold_at").join(model.first_start_by_id, "customer_id")
+    return model.counted_sales("customer_id", "sold_at").join(model.first_start_by_id, "customer_id")
 
 
 def first_purchase_as_member_by_id(model: Model) -> DataFrame:
     """Per member id, the earliest sale at or after their own earliest start."""
     hits = _member_sales(model).where(F.col("sold_at") >= F.col("first_start"))
-    best = hits.groupBy("customer_id").agg(F.min(F.struct("sold_at", "product_name", "customer_name")).alias("_b"))
-    return best.select("customer_id", "_b.customer_name", "_b.sold_at", "_b.product_name")
+    best = hits.groupBy("customer_id").agg(F.min(F.struct("sold_at", "product_name")).alias("_b"))
+    return model.with_names(best).select("customer_id", "customer_name", "_b.sold_at", "_b.product_name")
 
 
 def items_before_membership_by_id(model: Model) -> DataFrame:
     """Per member id, the number of their sales before their earliest start."""
-    hits = _member_sales(model).where(F.col("sold_at") < F.col("first_start"))
-    return hits.groupBy("customer_id").agg(
-        F.min("customer_name").alias("customer_name"), F.sum("n").alias("item_count")
-    )
+    counted = model.sales.groupBy("customer_id", "sold_at").agg(F.count(F.lit(1)).alias("n"))
+    hits = counted.join(model.first_start_by_id, "customer_id").where(F.col("sold_at") < F.col("first_start"))
+    items = hits.groupBy("customer_id").agg(F.sum("n").alias("item_count"))
+    return model.with_names(items).select("customer_id", "customer_name", "item_count")
 
 
 def spend_before_membership_by_id(model: Model) -> DataFrame:
     """Per member id, the price summed over their sales before their earliest start."""
     hits = _member_sales(model).where(F.col("sold_at") < F.col("first_start"))
-    return hits.groupBy("customer_id").agg(
-        F.min("customer_name").alias("customer_name"), F.sum(F.col("price") * F.col("n")).cast(MONEY).alias("total_spent")
-    )
+    spent = hits.groupBy("customer_id").agg(F.sum(F.col("price") * F.col("n")).cast(MONEY).alias("total_spent"))
+    return model.with_names(spent).select("customer_id", "customer_name", "total_spent")
 
 
 def welcome_week_points_calendar(
@@ -226,13 +225,12 @@ def welcome_week_points_calendar(
     """
     sales = _member_sales(model).where(F.col("sold_at") < _ts(before))
     if names is not None:
-        sales = sales.where(_named(names, "customer_name"))
+        sales = sales.join(model.customers.where(_named(names, "customer_name")), "customer_id", "left_semi")
     offset = F.datediff(F.to_date("sold_at"), F.to_date("first_start"))
     doubled = (offset >= 0) & (offset <= days - 1)
     earned = points_for(F.col("price"), F.col("is_bonus"), doubled)
-    return sales.groupBy("customer_id").agg(
-        F.min("customer_name").alias("customer_name"), F.sum(earned * F.col("n")).cast(POINTS).alias("points")
-    )
+    points = sales.groupBy("customer_id").agg(F.sum(earned * F.col("n")).cast(POINTS).alias("points"))
+    return model.with_names(points).select("customer_id", "customer_name", "points")
 
 
 def spend_around_membership_start(model: Model, days: int = 30) -> DataFrame:

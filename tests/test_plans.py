@@ -86,3 +86,10 @@ def test_sales_are_dealt_over_more_tasks_for_more_sales(spark, monkeypatch):
     shuffles = [line for line in _plan(checked.examined).splitlines() if "Exchange hashpartitioning" in line and "_slice" in line]
     assert len(shuffles) == 2 and all(f", {len(sc.SALES)})" in line for line in shuffles)
     assert checked.valid().count() == 11
+
+
+@pytest.mark.parametrize("name", ["items_before_membership_by_id"])
+def test_sales_are_grouped_without_sorting(spark, data_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    counting = [line for line in plan.splitlines() if "Aggregate(" in line and ("count(1)" in line or "sum(n#" in line)]
+    assert counting and all("HashAggregate(" in line for line in counting)
