@@ -88,7 +88,7 @@ def test_sales_are_dealt_over_more_tasks_for_more_sales(spark, monkeypatch):
     assert checked.valid().count() == 11
 
 
-@pytest.mark.parametrize("name", ["items_before_membership_by_id", "customer_profile"])
+@pytest.mark.parametrize("name", ["items_before_membership_by_id", "favorite_products", "customer_profile"])
 def test_sales_are_grouped_without_sorting(spark, data_dir, name):
     plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
     counting = [line for line in plan.splitlines() if "Aggregate(" in line and ("count(1)" in line or "sum(n#" in line)]
