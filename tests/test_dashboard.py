@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import re
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from crumbline import jobs
 from crumbline.plans.dashboard import dashboard_cube
 
@@ -54,6 +57,16 @@ def test_cube_equals_brute_force(spark):
     assert dashboard_cube(sales.limit(0), products, memberships).count() == 0
 
 
+def test_customers_are_counted_without_shuffling_their_combinations(spark):
+    sales = spark.createDataFrame(SALES, "sale_id long, customer_id long, product_id long, sold_at timestamp_ntz")
+    products = spark.createDataFrame(list(PRICES.items()), "product_id long, price decimal(10,2)").coalesce(1)
+    memberships = spark.createDataFrame(MEMBERSHIPS, "membership_id long, customer_id long, started_at timestamp_ntz, ended_at timestamp_ntz")
+    plan = dashboard_cube(sales, F.broadcast(products), memberships)._jdf.queryExecution().executedPlan().toString()
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)", plan)
+    assert any("_slice" in keys for keys in shuffles)
+    assert not [keys for keys in shuffles if "customer_id#" in keys and re.search(r"(?<!_all_)product_id#", keys)]
+
+
 def test_cube_of_the_sample_tables(spark, data_dir):
     base = f"{data_dir}/sf0.001"
     model = jobs.model_for(spark, base)
